@@ -98,14 +98,18 @@ def _shares_window(a, la, b, lb) -> np.ndarray:
 def _part_scores(sa: list[str], sb: list[str], cap_factor: np.ndarray) -> np.ndarray:
     a, la = _codes(sa)
     b, lb = _codes(sb)
-    shared = _shares_window(a, la, b, lb)
+    out = np.zeros(a.shape[0], dtype=np.int64)
+    shared = np.flatnonzero(_shares_window(a, la, b, lb))
+    if shared.size == 0:
+        return out
+    # LCS only for the pairs that share a substring; the rest score 0.
+    a, la, b, lb, cap = a[shared], la[shared], b[shared], lb[shared], cap_factor[shared]
     lcs = _lcs(a, la, b, lb)
     n = la + lb
     d = n - 2 * lcs
-    safe_n = np.where(n == 0, 1, n)
-    t = 100 - (100 * ((64 * d) // safe_n)) // 64
-    t = np.minimum(t, cap_factor * np.minimum(la, lb))
-    return np.where(shared, t, 0)
+    t = 100 - (100 * ((64 * d) // n)) // 64
+    out[shared] = np.minimum(t, cap * np.minimum(la, lb))
+    return out
 
 
 def _cap_factor(scale_half_or_full: np.ndarray, doubled: bool) -> np.ndarray:

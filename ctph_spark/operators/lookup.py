@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ctph_spark.functions import digest as D
 from ctph_spark.functions.score import similarity
-from ctph_spark.operators.candidates import candidates_overlap, candidates_postings
+from ctph_spark.operators.candidates import BROADCAST_MAX_POSTINGS, candidates_overlap, candidates_postings
 
 MATCH_COLUMNS = ("corpus_digest", "probe_digest", "score")
 
@@ -51,16 +51,18 @@ def lookup_many(
     min_score: int = 1,
     include_identical: bool = True,
     strategy: str = "postings",
+    broadcast_max_postings: int = BROADCAST_MAX_POSTINGS,
 ) -> DataFrame:
     """The match set: (corpus_digest, probe_digest, score) with score >= ``min_score``.
 
     Both inputs are digest indexes of distinct digests. ``strategy`` picks
     the candidate join: "postings" (equi-join on scale and gram, the
     default) or "overlap" (join on scale, test array overlap; small probe
-    sets only).
+    sets only). Probe postings are broadcast only up to
+    ``broadcast_max_postings`` rows; above that both sides are shuffled.
     """
     if strategy == "postings":
-        cands = candidates_postings(corpus_index, probe_index, include_identical=True)
+        cands = candidates_postings(corpus_index, probe_index, True, broadcast_max_postings)
     elif strategy == "overlap":
         cands = candidates_overlap(corpus_index, probe_index, include_identical=True)
     else:

@@ -1,7 +1,8 @@
 """Jobs that hash raw content (received files, shared documents) and compare it.
 
 Hashing is the only per-row Python work: a vectorized UDF over Arrow
-batches, run where the rows are scanned (no shuffle of file bytes). Hashed
+batches, run where the rows are scanned. Only an input with fewer
+partitions than the cluster has cores is first spread round-robin. Hashed
 digests are checkpointed once and reused by both sides of a comparison, so
 no file is hashed twice in a job.
 """
@@ -16,7 +17,7 @@ from ctph_spark.operators import index as I
 from ctph_spark.operators import lookup as L
 from ctph_spark.operators.selfjoin import entity_pairs, self_pairs
 from ctph_spark.plans import store
-from ctph_spark.session import checkpoint_root, work_dir
+from ctph_spark.session import checkpoint_root, spread_for_cpu, work_dir
 from ctph_spark.sources import sinks
 from ctph_spark.sources.tables import load
 
@@ -26,7 +27,8 @@ PROBE_EVERY = 10
 
 def blob_digests(blobs: DataFrame) -> DataFrame:
     """(blob_id, digest) for every blob with content."""
-    return blobs.where(F.col("content").isNotNull()).select("blob_id", hash_content("content").alias("digest"))
+    rows = spread_for_cpu(blobs.where(F.col("content").isNotNull()).select("blob_id", "content"))
+    return rows.select("blob_id", hash_content("content").alias("digest"))
 
 
 def _hashed_blobs(spark, tables_dir) -> DataFrame:
@@ -41,9 +43,8 @@ def hash_blob_content(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def blob_index(blobs: DataFrame) -> DataFrame:
     """Blob index rows: blob_id, lower-cased sha256, digest and its grams."""
-    hashed = blobs.where(F.col("content").isNotNull()).select(
-        "blob_id", F.lower("sha256").alias("sha256"), hash_content("content").alias("digest")
-    )
+    rows = spread_for_cpu(blobs.where(F.col("content").isNotNull()).select("blob_id", "sha256", "content"))
+    hashed = rows.select("blob_id", F.lower("sha256").alias("sha256"), hash_content("content").alias("digest"))
     return I.add_grams(hashed).select(*BLOB_INDEX_COLUMNS)
 
 
@@ -99,7 +100,7 @@ def blob_duplicate_content(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hash_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fuzzy digest of each document's UTF-8 text (null text, null digest)."""
-    docs = load(spark, tables_dir, "documents")
+    docs = spread_for_cpu(load(spark, tables_dir, "documents").select("doc_id", "text"))
     return docs.select("doc_id", hash_text("text").alias("digest"))
 
 
