@@ -25,13 +25,18 @@ def score_pairs(pairs: DataFrame, a: str = "corpus_digest", b: str = "probe_dige
 
 
 def _gramless_keys(index: DataFrame, name: str) -> DataFrame:
-    """Digests without any gram, keyed by block size and collapsed signatures."""
+    """Digests without any gram, keyed by block size and collapsed signatures.
+
+    A digest has no gram exactly when both collapsed signatures are shorter
+    than seven characters. Testing that on the digest string, rather than
+    on the gram arrays, keeps the filter cheap wherever the optimizer
+    pushes it (down to the scan, before the arrays are built).
+    """
     bs, sig, dsig = D.parsed_parts("digest")
-    return index.where((F.size("grams") == 0) & (F.size("double_grams") == 0)).select(
-        F.col("digest").alias(name),
-        bs.alias("k_bs"),
-        D.collapse_runs(sig).alias("k_sig"),
-        D.collapse_runs(dsig).alias("k_dsig"),
+    csig, cdsig = D.collapse_runs(sig), D.collapse_runs(dsig)
+    gramless = (F.length(csig) < D.GRAM_WIDTH) & (F.length(cdsig) < D.GRAM_WIDTH)
+    return index.select("digest").where(gramless).select(
+        F.col("digest").alias(name), bs.alias("k_bs"), csig.alias("k_sig"), cdsig.alias("k_dsig")
     )
 
 
