@@ -7,7 +7,8 @@ of re-deriving grams from the raw reports. Two tables are stored:
   double_grams), partitioned by block size so lookups of one digest read
   only the partitions that can match.
 * ``digests``: the same per distinct digest, which is what candidate joins
-  read; the one very common digest appears once here.
+  read; the one very common digest appears once here. Also partitioned by
+  block size.
 
 Within one session the tables are built once per input table and reused.
 """
@@ -54,7 +55,7 @@ def write_index(index: DataFrame, target: str, mode: str = "error") -> str:
 def write_corpus_index(reports: DataFrame, folder: str, mode: str = "error") -> CorpusIndex:
     """Build and store both index tables of a report table under ``folder``."""
     r = write_index(I.build_index(reports), f"{folder}/reports", mode)
-    d = sinks.save_table(I.digest_index(reports), f"{folder}/digests", mode=mode)
+    d = sinks.save_table(I.digest_index(reports), f"{folder}/digests", mode=mode, partition_by=["block_size"])
     return CorpusIndex(r, d)
 
 
