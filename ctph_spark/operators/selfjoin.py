@@ -5,26 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ctph_spark.operators.candidates import _maybe_broadcast
 from ctph_spark.operators.index import postings
 from ctph_spark.operators.lookup import _gramless_keys, score_pairs
 
 
-def self_pairs(index: DataFrame) -> DataFrame:
+def self_pairs(index: DataFrame, broadcast_max_digests: int = 1_000_000) -> DataFrame:
     """Unordered pairs of different digests with score >= 1: (digest_a, digest_b, score), a < b.
 
-    The postings are joined with themselves on (scale, gram); both sides are
-    the same exchange, which Spark reuses. Each pair is kept once (a < b)
-    before the distinct, halving the shuffle.
+    The postings are joined with themselves on (scale, gram). A pair of
+    near-copies shares dozens of grams and is emitted once per shared gram,
+    so the join and the distinct after it carry 64-bit digest hashes, not
+    digest strings, and strings are attached once per distinct pair. Equal
+    hashes are kept (a <= b), so a hash collision can only add candidates,
+    which the exact score then rejects; no pair is lost.
     """
-    p = postings(index).where(F.col("scale").isNotNull())
-    left = p.select(F.col("digest").alias("digest_a"), "scale", "gram")
-    right = p.select(F.col("digest").alias("digest_b"), "scale", "gram")
-    cands = (
+    keyed = index.withColumn("id", F.xxhash64("digest"))
+    p = postings(keyed, digest_col="id").where(F.col("scale").isNotNull())
+    left = p.select(F.col("id").alias("id_a"), "scale", "gram")
+    right = p.select(F.col("id").alias("id_b"), "scale", "gram")
+    id_pairs = (
         left.join(right, ["scale", "gram"])
-        .where(F.col("digest_a") < F.col("digest_b"))
-        .select("digest_a", "digest_b")
+        .where(F.col("id_a") <= F.col("id_b"))
+        .select("id_a", "id_b")
         .distinct()
     )
+    names = keyed.select("id", "digest")
+    names, _ = _maybe_broadcast(names, broadcast_max_digests)
+    named = (
+        id_pairs.join(names.select(F.col("id").alias("id_a"), F.col("digest").alias("x")), "id_a")
+        .join(names.select(F.col("id").alias("id_b"), F.col("digest").alias("y")), "id_b")
+    )
+    # Different hashes give each string pair once; equal hashes give both orders, keep one.
+    cands = named.where((F.col("id_a") < F.col("id_b")) | (F.col("x") < F.col("y"))).select(
+        F.least("x", "y").alias("digest_a"), F.greatest("x", "y").alias("digest_b")
+    ).where(F.col("digest_a") != F.col("digest_b"))
     scored = score_pairs(cands, "digest_a", "digest_b", min_score=1)
     keys = ["k_bs", "k_sig", "k_dsig"]
     equal = (
