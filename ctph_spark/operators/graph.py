@@ -28,49 +28,66 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label each node with the smallest node of its component.
+def _ordered_ids(nodes: DataFrame) -> DataFrame:
+    """(node, nid): 64-bit ids that increase with the node's sort order.
 
-    ``nodes`` has a column ``node``; ``edges`` has columns ``a`` and ``b``
-    (undirected, both endpoints among the nodes). Returns (node, component).
+    A range-partitioned sort followed by ``monotonically_increasing_id``
+    numbers nodes in order across partitions without gathering them. The
+    mapping is checkpointed, so the ids are fixed for the rest of the job.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
+    return nodes.select("node").distinct().orderBy("node").withColumn("nid", F.monotonically_increasing_id()).checkpoint()
+
+
+def _components_of_ids(nids: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
+    """(nid, label): the smallest id of each node's component, on integer ids."""
     adj = _undirected(edges).checkpoint()
-    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label"))
-    # Start from the smallest neighbour, which already settles stars and pairs.
-    first = adj.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("nb"))
+    first = adj.groupBy(F.col("src").alias("nid")).agg(F.min("dst").alias("nb"))
     labels = (
-        labels.join(first, "node", "left")
-        .select("node", F.least("label", F.coalesce("nb", "label")).alias("label"))
+        nids.join(first, "nid", "left")
+        .select("nid", F.least("nid", F.coalesce("nb", "nid")).alias("label"))
         .checkpoint()
     )
     for _ in range(max_rounds):
-        # smallest label in the closed neighbourhood
         nb_label = (
-            adj.join(labels.withColumnRenamed("node", "dst"), "dst")
-            .groupBy(F.col("src").alias("node"))
+            adj.join(labels.withColumnRenamed("nid", "dst"), "dst")
+            .groupBy(F.col("src").alias("nid"))
             .agg(F.min("label").alias("nb_label"))
         )
-        stepped = labels.join(nb_label, "node", "left").select(
-            "node", F.least("label", F.coalesce("nb_label", "label")).alias("label")
+        stepped = labels.join(nb_label, "nid", "left").select(
+            "nid", F.col("label").alias("old"), F.least("label", F.coalesce("nb_label", "label")).alias("label")
         )
         # pointer jump: take the label's label
+        target = stepped.select(F.col("nid").alias("t_nid"), F.col("label").alias("t_label"))
         jumped = (
-            stepped.alias("s")
-            .join(stepped.alias("t"), F.col("s.label") == F.col("t.node"), "left")
-            .select(F.col("s.node").alias("node"), F.least("s.label", F.coalesce("t.label", "s.label")).alias("label"))
+            stepped.join(target, F.col("label") == F.col("t_nid"), "left")
+            .select("nid", "old", F.least("label", F.coalesce("t_label", "label")).alias("label"))
             .checkpoint()
         )
-        changed = (
-            jumped.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("nid", "label")
         if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
+            return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """Label each node with the smallest node of its component.
+
+    ``nodes`` has a column ``node``; ``edges`` has columns ``a`` and ``b``
+    (undirected, both endpoints among the nodes). Returns (node, component).
+    The rounds run on integer ids given in node order, so the smallest id of
+    a component is its smallest node.
+    """
+    checkpoint_root(nodes.sparkSession)
+    ids = _ordered_ids(nodes)
+    ea = ids.select(F.col("node").alias("a"), F.col("nid").alias("src"))
+    eb = ids.select(F.col("node").alias("b"), F.col("nid").alias("dst"))
+    id_edges = edges.join(ea, "a").join(eb, "b").select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    labels = _components_of_ids(ids.select("nid"), id_edges, max_rounds)
+    names = ids.select(F.col("nid").alias("label"), F.col("node").alias("component"))
+    return labels.join(ids, "nid").join(names, "label").select("node", "component")
+
+
 def component_table(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(digest, cluster_id, cluster_size) for every node."""
     comp = connected_components(nodes, edges)

@@ -42,9 +42,17 @@ def match_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.lookup_many(_corpus(spark, tables_dir), _probes(spark, tables_dir))
 
 
-def candidates_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct corpus/request pairs whose gram sets meet at a common scale, identical pairs included."""
-    return C.candidates_overlap(_corpus(spark, tables_dir), _probes(spark, tables_dir), include_identical=True)
+def candidates_overlap(spark: SparkSession, tables_dir: str, strategy: str = "postings") -> DataFrame:
+    """Distinct corpus/request pairs whose gram sets meet at a common scale, identical pairs included.
+
+    The pairs are found by the postings equi-join by default; strategy
+    "overlap" joins parts on scale and tests array overlap instead, which
+    gives the same pairs but compares every part at a scale.
+    """
+    corpus, probes = _corpus(spark, tables_dir), _probes(spark, tables_dir)
+    if strategy == "overlap":
+        return C.candidates_overlap(corpus, probes, include_identical=True)
+    return C.candidates_postings(corpus, probes, include_identical=True)
 
 
 def candidates_postings(spark: SparkSession, tables_dir: str, include_identical: bool = False) -> DataFrame:
