@@ -67,7 +67,7 @@ def all_pairs(spark: SparkSession, tables_dir: str, probe: str | None = None) ->
     so each report row is paired with it in place, with no join.
     """
     reports = load(spark, tables_dir, "file_hashes")
-    p = probe.strip(D.TRIM_CHARS) if probe else store.most_frequent_digest(reports)
+    p = probe.strip(D.TRIM_CHARS) if probe else _default_digest(spark, tables_dir, None)
     rows = I.valid_only(I.dedupe_reports(reports.select("obs_id", "digest")))
     return rows.where(F.col("digest") != F.lit(p)).select(
         F.col("digest").alias("corpus_digest"), F.lit(p).alias("probe_digest")
@@ -80,7 +80,10 @@ def score_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _default_digest(spark, tables_dir, digest):
-    return digest if digest is not None else store.most_frequent_digest(load(spark, tables_dir, "file_hashes"))
+    """The given digest, or the one carried by the most reports (counted on the stored index)."""
+    if digest is not None:
+        return digest
+    return store.most_frequent_indexed_digest(store.corpus_index(spark, tables_dir).reports(spark))
 
 
 def lookup_one_digest(spark: SparkSession, tables_dir: str, digest: str | None = None) -> DataFrame:

@@ -90,20 +90,19 @@ def probe_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.digest_index(load(spark, tables_dir, "lookup_requests"))
 
 
-def most_frequent_digest(reports: DataFrame) -> str:
-    """The valid trimmed digest carried by the most reports (ties: smallest).
+def most_frequent_indexed_digest(report_index: DataFrame) -> str:
+    """The digest with the most rows of a stored report index (ties: smallest).
 
-    Reports are counted once per obs_id. Only this one value reaches the
-    driver.
+    The index holds one row per report with its digest already validated
+    and trimmed, so only its digest column is read.
     """
-    valid = I.valid_only(I.dedupe_reports(reports.select("obs_id", "digest")))
     row = (
-        valid.groupBy("digest")
+        report_index.groupBy("digest")
         .agg(F.count("*").alias("n"))
         .orderBy(F.desc("n"), F.asc("digest"))
         .select("digest")
         .first()
     )
     if row is None:
-        raise ValueError("the report table has no valid digest")
+        raise ValueError("the report index is empty")
     return row["digest"]
