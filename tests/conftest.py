@@ -6,6 +6,7 @@ import tempfile
 import pytest
 
 from ctph_spark.session import local_session
+from tests.helpers import exhaustive_matches, valid_digests
 
 
 def data_root() -> str:
@@ -34,3 +35,14 @@ def sf_small() -> str:
 @pytest.fixture(scope="session")
 def sf_mid() -> str:
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_sets(spark, odd_dir):
+    return valid_digests(spark, odd_dir, "file_hashes"), valid_digests(spark, odd_dir, "lookup_requests")
+
+
+@pytest.fixture(scope="session")
+def odd_truth(odd_sets):
+    corpus, probes = odd_sets
+    return exhaustive_matches(corpus, probes)

@@ -11,37 +11,15 @@ from ctph_spark.operators import lookup as L
 from ctph_spark.operators.selfjoin import self_pairs
 from ctph_spark.sources.tables import load
 from tests import reference as ref
+from tests.helpers import exhaustive_matches, valid_digests
 
 
 def _valid_digests(spark, folder, table):
-    raw = [r.digest for r in load(spark, folder, table).select("digest").collect()]
-    return {d.strip(ref.TRIM) for d in raw if ref.digest_error(d) is None}
+    return valid_digests(spark, folder, table)
 
 
 def _exhaustive(corpus, probes):
-    """Every pair scored by the plain rules, with the block-size test first to keep it quick."""
-    parsed = {d: ref.parts(d) for d in corpus | probes}
-    out = {}
-    for p in probes:
-        bp = parsed[p][0]
-        for c in corpus:
-            bc = parsed[c][0]
-            if bc == bp or bc == 2 * bp or bp == 2 * bc:
-                s = ref.score(c, p)
-                if s >= 1:
-                    out[(c, p)] = s
-    return out
-
-
-@pytest.fixture(scope="module")
-def odd_sets(spark, odd_dir):
-    return _valid_digests(spark, odd_dir, "file_hashes"), _valid_digests(spark, odd_dir, "lookup_requests")
-
-
-@pytest.fixture(scope="module")
-def odd_truth(odd_sets):
-    corpus, probes = odd_sets
-    return _exhaustive(corpus, probes)
+    return exhaustive_matches(corpus, probes)
 
 
 def _as_dict(df, a="corpus_digest", b="probe_digest"):
