@@ -106,11 +106,18 @@ def _digest_text_udf(text: pd.Series) -> pd.Series:
     return text.map(lambda v: None if v is None else digest_bytes(v.encode("utf-8")))
 
 
+# Marked nondeterministic so the optimizer keeps the hashing where it is
+# placed: a filter on the digest would otherwise be pushed below a
+# repartition that spreads the rows, back into the scan tasks.
+_hash_binary = _digest_binary_udf.asNondeterministic()
+_hash_text = _digest_text_udf.asNondeterministic()
+
+
 def hash_content(c: Column | str) -> Column:
     """Digest of a binary column; null stays null."""
-    return _digest_binary_udf(F.col(c) if isinstance(c, str) else c)
+    return _hash_binary(F.col(c) if isinstance(c, str) else c)
 
 
 def hash_text(c: Column | str) -> Column:
     """Digest of the UTF-8 bytes of a string column, taken exactly as stored."""
-    return _digest_text_udf(F.col(c) if isinstance(c, str) else c)
+    return _hash_text(F.col(c) if isinstance(c, str) else c)

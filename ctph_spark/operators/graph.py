@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ctph_spark.session import checkpoint_root
+from ctph_spark.session import checkpoint_root, materialize
 
 MAX_ROUNDS = 64
 
@@ -35,17 +35,15 @@ def _ordered_ids(nodes: DataFrame) -> DataFrame:
     numbers nodes in order across partitions without gathering them. The
     mapping is checkpointed, so the ids are fixed for the rest of the job.
     """
-    return nodes.select("node").distinct().orderBy("node").withColumn("nid", F.monotonically_increasing_id()).checkpoint()
+    return materialize(nodes.select("node").distinct().orderBy("node").withColumn("nid", F.monotonically_increasing_id()))
 
 
 def _components_of_ids(nids: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
     """(nid, label): the smallest id of each node's component, on integer ids."""
-    adj = _undirected(edges).checkpoint()
+    adj = materialize(_undirected(edges))
     first = adj.groupBy(F.col("src").alias("nid")).agg(F.min("dst").alias("nb"))
-    labels = (
-        nids.join(first, "nid", "left")
-        .select("nid", F.least("nid", F.coalesce("nb", "nid")).alias("label"))
-        .checkpoint()
+    labels = materialize(
+        nids.join(first, "nid", "left").select("nid", F.least("nid", F.coalesce("nb", "nid")).alias("label"))
     )
     for _ in range(max_rounds):
         nb_label = (
@@ -58,10 +56,10 @@ def _components_of_ids(nids: DataFrame, edges: DataFrame, max_rounds: int) -> Da
         )
         # pointer jump: take the label's label
         target = stepped.select(F.col("nid").alias("t_nid"), F.col("label").alias("t_label"))
-        jumped = (
-            stepped.join(target, F.col("label") == F.col("t_nid"), "left")
-            .select("nid", "old", F.least("label", F.coalesce("t_label", "label")).alias("label"))
-            .checkpoint()
+        jumped = materialize(
+            stepped.join(target, F.col("label") == F.col("t_nid"), "left").select(
+                "nid", "old", F.least("label", F.coalesce("t_label", "label")).alias("label")
+            )
         )
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.select("nid", "label")

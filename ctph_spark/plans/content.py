@@ -17,7 +17,7 @@ from ctph_spark.operators import index as I
 from ctph_spark.operators import lookup as L
 from ctph_spark.operators.selfjoin import entity_pairs, self_pairs
 from ctph_spark.plans import store
-from ctph_spark.session import checkpoint_root, spread_for_cpu, work_dir
+from ctph_spark.session import materialize, spread_for_cpu, work_dir
 from ctph_spark.sources import sinks
 from ctph_spark.sources.tables import load
 
@@ -32,8 +32,7 @@ def blob_digests(blobs: DataFrame) -> DataFrame:
 
 
 def _hashed_blobs(spark, tables_dir) -> DataFrame:
-    checkpoint_root(spark)
-    return blob_digests(load(spark, tables_dir, "file_blobs")).checkpoint()
+    return materialize(blob_digests(load(spark, tables_dir, "file_blobs")))
 
 
 def hash_blob_content(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,15 +97,21 @@ def blob_duplicate_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_digests(docs: DataFrame) -> DataFrame:
+    """(doc_id, digest) of the UTF-8 text of each document (null text, null digest)."""
+    rows = spread_for_cpu(docs.select("doc_id", "text"))
+    return rows.select("doc_id", hash_text("text").alias("digest"))
+
+
 def hash_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fuzzy digest of each document's UTF-8 text (null text, null digest)."""
-    docs = spread_for_cpu(load(spark, tables_dir, "documents").select("doc_id", "text"))
-    return docs.select("doc_id", hash_text("text").alias("digest"))
+    return document_digests(load(spark, tables_dir, "documents"))
 
 
 def _hashed_documents(spark, tables_dir) -> DataFrame:
-    checkpoint_root(spark)
-    return hash_documents(spark, tables_dir).where(F.col("digest").isNotNull()).checkpoint()
+    """Digests of the documents that have text, written once for the job."""
+    docs = load(spark, tables_dir, "documents").where(F.col("text").isNotNull())
+    return materialize(document_digests(docs))
 
 
 def document_probe_lookup(spark: SparkSession, tables_dir: str, every: int = PROBE_EVERY) -> DataFrame:

@@ -76,3 +76,21 @@ def spread_for_cpu(df):
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return it with its lineage cut.
+
+    The rows are persisted while the checkpoint is written, so they are
+    computed once (an unpersisted reliable checkpoint computes them twice),
+    and released afterwards; readers then use the checkpoint files, which
+    survive the loss of any executor.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_root(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
