@@ -27,7 +27,7 @@ BROADCAST_MAX_POSTINGS = 500_000
 BROADCAST_MAX_PROBES = 20_000
 
 
-def _maybe_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
+def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     """Broadcast ``df`` only when a bounded count shows it has at most ``max_rows`` rows."""
     fits = df.limit(max_rows + 1).count() <= max_rows
     return (F.broadcast(df), True) if fits else (df, False)
@@ -47,7 +47,7 @@ def candidates_postings(
     """
     cp = postings(corpus_index).where(F.col("scale").isNotNull()).withColumnRenamed("digest", "corpus_digest")
     pp = postings(probe_index).where(F.col("scale").isNotNull()).withColumnRenamed("digest", "probe_digest")
-    pp, _ = _maybe_broadcast(pp, broadcast_max_postings)
+    pp, _ = broadcast_if_small(pp, broadcast_max_postings)
     pairs = cp.join(pp, ["scale", "gram"]).select("corpus_digest", "probe_digest")
     if not include_identical:
         pairs = pairs.where(F.col("corpus_digest") != F.col("probe_digest"))
@@ -84,7 +84,7 @@ def candidates_overlap(
     result is the same.
     """
     probe_parts = _scaled_parts(probe_index, "probe")
-    small_probes, fits = _maybe_broadcast(probe_parts, 2 * broadcast_max_probes)
+    small_probes, fits = broadcast_if_small(probe_parts, 2 * broadcast_max_probes)
     if not fits:
         return candidates_postings(corpus_index, probe_index, include_identical)
     corpus_parts = _scaled_parts(corpus_index, "corpus")
@@ -96,18 +96,3 @@ def candidates_overlap(
     if not include_identical:
         pairs = pairs.where(F.col("corpus_digest") != F.col("probe_digest"))
     return pairs.distinct()
-
-
-def all_pairs(corpus_digests: DataFrame, probe_digests: DataFrame, include_identical: bool = False) -> DataFrame:
-    """Brute-force pairing: every corpus row with every probe row, duplicates kept.
-
-    This is the recall reference and is quadratic by design. The probe side
-    must be small (one digest, or a bounded probe set) and is broadcast after
-    its size is checked; there is no gram or block-size filter.
-    """
-    probes, fits = _maybe_broadcast(probe_digests.select(F.col("digest").alias("probe_digest")), BROADCAST_MAX_PROBES)
-    if not fits:
-        raise ValueError(f"brute-force pairing needs at most {BROADCAST_MAX_PROBES} probe rows")
-    corpus = corpus_digests.select(F.col("digest").alias("corpus_digest"))
-    cond = F.lit(True) if include_identical else (F.col("corpus_digest") != F.col("probe_digest"))
-    return corpus.join(probes, cond, "inner").select("corpus_digest", "probe_digest")

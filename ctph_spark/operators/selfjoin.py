@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ctph_spark.operators.candidates import _maybe_broadcast
+from ctph_spark.operators.candidates import broadcast_if_small
 from ctph_spark.operators.index import postings
 from ctph_spark.operators.lookup import _gramless_keys, score_pairs
 
@@ -31,7 +31,7 @@ def self_pairs(index: DataFrame, broadcast_max_digests: int = 1_000_000) -> Data
         .distinct()
     )
     names = keyed.select("id", "digest")
-    names, _ = _maybe_broadcast(names, broadcast_max_digests)
+    names, _ = broadcast_if_small(names, broadcast_max_digests)
     named = (
         id_pairs.join(names.select(F.col("id").alias("id_a"), F.col("digest").alias("x")), "id_a")
         .join(names.select(F.col("id").alias("id_b"), F.col("digest").alias("y")), "id_b")

@@ -172,7 +172,7 @@ def text_index_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lookup through string 7-grams without run collapsing: its results and its misses."""
     corpus = I.distinct_digests(load(spark, tables_dir, "file_hashes"))
     probes = I.distinct_digests(load(spark, tables_dir, "lookup_requests"))
-    pp, _ = C._maybe_broadcast(_text_postings(probes, "probe_digest"), C.BROADCAST_MAX_POSTINGS)
+    pp, _ = C.broadcast_if_small(_text_postings(probes, "probe_digest"), C.BROADCAST_MAX_POSTINGS)
     pairs = _text_postings(corpus, "corpus_digest").join(pp, ["scale", "gram"]).select(
         "corpus_digest", "probe_digest"
     ).distinct()
