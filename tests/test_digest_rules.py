@@ -50,7 +50,7 @@ def test_validation_matches_rules(spark):
             assert row.block_size is None and row.sig is None and row.double_sig is None
 
 
-def test_reference_digest_grams(spark):
+def test_sample_digest_grams(spark):
     digest = "24:eFGStrJ9u0/6vonZdkBQAVtY+AwKZq5eNDMSCvOXpmB:is0i8kBQt+AwfSD9C2kB"
     df = spark.createDataFrame([(1, digest)], "obs_id long, digest string")
     row = I.build_index(df).first()
