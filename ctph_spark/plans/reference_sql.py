@@ -132,8 +132,44 @@ p AS (SELECT d FROM v GROUP BY d ORDER BY count(*) DESC, d LIMIT 1)
 SELECT v.d AS corpus_digest, p.d AS probe_digest FROM v, p WHERE v.d <> p.d
 """
 
+SCAN_DIGESTS_SQL = """
+SELECT obs_id, sha256, digest, file_size, file_type, feed_id, first_seen, ingested_at, verdict, family_tag
+FROM file_hashes
+"""
+
+# A character is dropped when it ends a run of four equal characters.
+_COLLAPSE = """array_to_string(list_filter(string_split({s}, ''),
+    lambda c, i: i < 4 OR NOT (c = string_split({s}, '')[i - 1] AND c = string_split({s}, '')[i - 2]
+                            AND c = string_split({s}, '')[i - 3])), '')"""
+
+NORMALIZE_DIGESTS_SQL = f"""
+WITH p AS ({PARSE_DIGESTS_SQL})
+SELECT obs_id, digest, block_size,
+       {_COLLAPSE.format(s="sig")} AS sig_norm,
+       {_COLLAPSE.format(s="double_sig")} AS double_sig_norm
+FROM p WHERE error IS NULL
+"""
+
+# Every 7-character window of a signature in position order.
+_WINDOWS = "list_transform(range(greatest(length({s}) - 6, 0)), lambda i: substr({s}, i + 1, 7))"
+
+BUILD_TEXT_INDEX_SQL = f"""
+WITH r AS ({_DISTINCT_REPORTS}),
+v AS (SELECT * REPLACE (trim(digest, {_TRIMMED}) AS digest) FROM r WHERE ({_DIGEST_ERROR}) IS NULL)
+SELECT obs_id, sha256, digest, file_size, file_type, feed_id, first_seen, ingested_at, verdict, family_tag,
+       CAST(split_part(digest, ':', 1) AS BIGINT) AS block_size,
+       split_part(digest, ':', 2) AS sig,
+       split_part(digest, ':', 3) AS double_sig,
+       {_WINDOWS.format(s="split_part(digest, ':', 2)")} AS grams,
+       {_WINDOWS.format(s="split_part(digest, ':', 3)")} AS double_grams
+FROM v
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
+    "scan_digests": SCAN_DIGESTS_SQL,
+    "normalize_digests": NORMALIZE_DIGESTS_SQL,
+    "build_text_index": BUILD_TEXT_INDEX_SQL,
     "parse_digests": PARSE_DIGESTS_SQL,
     "clean_reports": CLEAN_REPORTS_SQL,
     "block_size_histogram": BLOCK_SIZE_HISTOGRAM_SQL,
