@@ -1,7 +1,8 @@
-"""Plain SQL statements of what several report jobs return, for checking them.
+"""Plain SQL statements of what several jobs return, for checking them.
 
 Each constant is a standalone query over tables registered under their own
-names (file_hashes, source_feeds, index_changes, file_blobs). They are
+names (file_hashes, lookup_requests, source_feeds, index_changes,
+file_blobs). They are
 written for DuckDB and compared with the Spark jobs in the tests; they are
 not used by the jobs.
 """
@@ -165,8 +166,103 @@ SELECT obs_id, sha256, digest, file_size, file_type, feed_id, first_seen, ingest
 FROM v
 """
 
+# Base64 alphabet: a character's 6-bit value is its position here minus one.
+_B64 = "'ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/'"
+
+
+def _window_code(col: str) -> str:
+    """42-bit big-endian code of the window of ``col`` starting at 0-based ``i``."""
+    terms = [f"((instr({_B64}, substr({col}, i + {k + 1}, 1)) - 1) << {6 * (6 - k)})" for k in range(7)]
+    return "(" + " + ".join(terms) + ")"
+
+
+def _gram_of(col: str) -> str:
+    """The 40-bit little-endian gram of each window: the code's top 40 bits, bytes reversed."""
+    top = f"({_window_code(col)} >> 2)"
+    parts = [f"(((({top}) >> {8 * (4 - b)}) & 255) << {8 * b})" for b in range(5)]
+    return " | ".join(parts)
+
+
+def _grams(col: str) -> str:
+    return (
+        f"list_sort(list_distinct(list_transform(range(greatest(length({col}) - 6, 0)), "
+        f"lambda i: CAST({_gram_of(col)} AS BIGINT))))"
+    )
+
+
+BUILD_INDEX_SQL = f"""
+WITH n AS ({NORMALIZE_DIGESTS_SQL})
+SELECT obs_id, digest, block_size, {_grams("sig_norm")} AS grams, {_grams("double_sig_norm")} AS double_grams
+FROM n
+"""
+
+_DIGEST_INDEX = f"SELECT DISTINCT digest, block_size, grams, double_grams FROM ({BUILD_INDEX_SQL})"
+
+EXPLODE_INDEX_SQL = f"""
+WITH d AS ({_DIGEST_INDEX})
+SELECT digest, 1 AS part, block_size AS scale, unnest(grams) AS gram FROM d
+UNION ALL
+SELECT digest, 2 AS part,
+       CASE WHEN block_size <= 4611686018427387903 THEN block_size * 2 END AS scale,
+       unnest(double_grams) AS gram
+FROM d
+"""
+
+INDEX_STATISTICS_SQL = f"""
+WITH b AS ({BUILD_INDEX_SQL}),
+per_digest AS (
+  SELECT digest, block_size, count(*) AS n_reports, any_value(len(grams)) AS ng, any_value(len(double_grams)) AS nd
+  FROM b GROUP BY digest, block_size
+)
+SELECT block_size, sum(n_reports) AS n_reports, count(*) AS n_digests,
+       sum(CASE WHEN ng = 0 AND nd = 0 THEN 1 ELSE 0 END) AS n_gramless,
+       sum(ng) AS n_sig_postings, sum(nd) AS n_double_postings, max(n_reports) AS max_reports_per_digest
+FROM per_digest GROUP BY block_size
+"""
+
+GRAM_SKEW_PROFILE_SQL = f"""
+WITH p AS ({EXPLODE_INDEX_SQL}),
+k AS (SELECT scale, gram, count(DISTINCT digest) AS n_digests FROM p WHERE scale IS NOT NULL GROUP BY scale, gram)
+SELECT CAST(row_number() OVER (ORDER BY n_digests DESC, scale, gram) AS INTEGER) AS rank,
+       scale, gram, n_digests, CAST(n_digests * (n_digests - 1) / 2 AS BIGINT) AS pair_load
+FROM k ORDER BY n_digests DESC, scale, gram LIMIT 100
+"""
+
+TAKE_PROBES_SQL = f"""
+SELECT * FROM ({BUILD_INDEX_SQL}) ORDER BY digest, obs_id LIMIT 100
+"""
+
+_REQUEST_POSTINGS = f"""
+SELECT digest, 1 AS part, block_size AS scale, unnest(grams) AS gram FROM rd
+UNION ALL
+SELECT digest, 2, CASE WHEN block_size <= 4611686018427387903 THEN block_size * 2 END, unnest(double_grams) FROM rd
+"""
+
+CANDIDATES_OVERLAP_SQL = f"""
+WITH cp AS ({EXPLODE_INDEX_SQL}),
+r AS (SELECT * REPLACE (trim(digest, {_TRIMMED}) AS digest) FROM lookup_requests WHERE ({_DIGEST_ERROR}) IS NULL),
+rn AS (SELECT DISTINCT digest, CAST(split_part(digest, ':', 1) AS BIGINT) AS block_size,
+              {_COLLAPSE.format(s="split_part(digest, ':', 2)")} AS s,
+              {_COLLAPSE.format(s="split_part(digest, ':', 3)")} AS ds FROM r),
+rd AS (SELECT digest, block_size, {_grams("s")} AS grams, {_grams("ds")} AS double_grams FROM rn),
+pp AS ({_REQUEST_POSTINGS})
+SELECT DISTINCT cp.digest AS corpus_digest, pp.digest AS probe_digest
+FROM cp JOIN pp ON cp.scale = pp.scale AND cp.gram = pp.gram
+"""
+
+CANDIDATES_POSTINGS_SQL = f"""
+SELECT * FROM ({CANDIDATES_OVERLAP_SQL}) WHERE corpus_digest <> probe_digest
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
+    "build_index": BUILD_INDEX_SQL,
+    "explode_index": EXPLODE_INDEX_SQL,
+    "index_statistics": INDEX_STATISTICS_SQL,
+    "gram_skew_profile": GRAM_SKEW_PROFILE_SQL,
+    "take_probes": TAKE_PROBES_SQL,
+    "candidates_overlap": CANDIDATES_OVERLAP_SQL,
+    "candidates_postings": CANDIDATES_POSTINGS_SQL,
     "scan_digests": SCAN_DIGESTS_SQL,
     "normalize_digests": NORMALIZE_DIGESTS_SQL,
     "build_text_index": BUILD_TEXT_INDEX_SQL,
