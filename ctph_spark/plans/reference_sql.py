@@ -2,9 +2,8 @@
 
 Each constant is a standalone query over tables registered under their own
 names (file_hashes, lookup_requests, source_feeds, index_changes,
-file_blobs). They are
-written for DuckDB and compared with the Spark jobs in the tests; they are
-not used by the jobs.
+file_blobs). They are written for DuckDB and compared with the Spark jobs
+in the tests; they are not used by the jobs.
 """
 
 # Characters trimmed from digests and labels: space, tab, CR, LF.
