@@ -45,12 +45,13 @@ def gram_skew_profile(digest_index: DataFrame, top: int = 100) -> DataFrame:
     )
 
 
-def approx_hot_grams(digest_index: DataFrame, share: float = 0.001) -> DataFrame:
+def approx_hot_grams(digest_index: DataFrame, share: float = 0.001, sample_target: int = _SAMPLE_TARGET) -> DataFrame:
     """Keys posted by at least ``share`` of the distinct digests, with estimated counts.
 
     Digests are sampled by a hash of the digest at rate p, chosen so that a
-    key at half the threshold still has about 3600 sampled postings; counts
-    are scaled by 1/p. Below about seven million digests p is 1 and the
+    key at half the threshold still has about ``sample_target`` (3600)
+    sampled postings; counts are scaled by 1/p. Below about seven million
+    digests p is 1 and the
     counts are exact. Keys whose estimate reaches 0.75 x threshold are kept,
     which includes every key at or above the threshold and excludes every key
     below half of it.
@@ -59,7 +60,7 @@ def approx_hot_grams(digest_index: DataFrame, share: float = 0.001) -> DataFrame
     if n == 0:
         return digest_index.sparkSession.createDataFrame([], "scale bigint, gram bigint, est_digests double")
     low = 0.5 * share * n
-    p = min(1.0, _SAMPLE_TARGET / low)
+    p = min(1.0, sample_target / low)
     cut = math.ceil(p * _BUCKETS)
     sampled = digest_index
     if p < 1.0:
