@@ -1,16 +1,17 @@
-"""Connected components of the similarity graph, by iterated joins.
-
-Each round sets every node's label to the smallest label among itself and
-its neighbours (a join of the edge list with the labels, then a min
-aggregate with map-side partial aggregation), then jumps pointers: a node
-takes its label's label. Labels only ever fall and always name a node of the
-same component, so at the fixed point every component carries its smallest
-node. Pointer jumping makes long chains of near-copies converge in a number
-of rounds that grows with the logarithm of their length, not the length.
-
-Every round's labels are checkpointed to the shared checkpoint folder, which
-cuts the lineage and lets a lost executor's work be recomputed from the
-last round instead of from the start.
+"""Connected components of the similarity graph, by alternating star steps.
+
+The edge list itself is rewritten until every component is a star around its
+smallest node. A large-star step links each node's larger neighbours to the
+smallest node it knows; a small-star step does the same for its smaller
+neighbours and itself. Both keep the components as they are, and the number
+of steps grows with the logarithm of the longest chain, wherever its smallest
+node sits. There is no cap on the rounds.
+
+Each step is a min aggregate (partial on the map side, so a hub's many edges
+shrink before the shuffle) joined back to the edges, where adaptive execution
+can split a hub. Rounds are written to the shared checkpoint folder: that cuts
+the lineage, and a lost executor costs only the current round. A round's files
+go as soon as the next round is written.
 """
 
 from __future__ import annotations
@@ -18,14 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ctph_spark.session import checkpoint_root, materialize
-
-MAX_ROUNDS = 64
-
-
-def _undirected(edges: DataFrame) -> DataFrame:
-    e = edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+from ctph_spark.session import checkpoint_root, materialize, work_dir
+from ctph_spark.sources.sinks import drop_folder
 
 
 def _ordered_ids(nodes: DataFrame) -> DataFrame:
@@ -38,42 +33,63 @@ def _ordered_ids(nodes: DataFrame) -> DataFrame:
     return materialize(nodes.select("node").distinct().orderBy("node").withColumn("nid", F.monotonically_increasing_id()))
 
 
-def _components_of_ids(nids: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
-    """(nid, label): the smallest id of each node's component, on integer ids."""
-    adj = materialize(_undirected(edges))
-    first = adj.groupBy(F.col("src").alias("nid")).agg(F.min("dst").alias("nb"))
-    labels = materialize(
-        nids.join(first, "nid", "left").select("nid", F.least("nid", F.coalesce("nb", "nid")).alias("label"))
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a node to the smallest node around it."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("m"))
+    return (
+        both.join(least, "u")
+        .where(F.col("v") > F.col("u"))
+        .select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
+        .distinct()
     )
-    for _ in range(max_rounds):
-        nb_label = (
-            adj.join(labels.withColumnRenamed("nid", "dst"), "dst")
-            .groupBy(F.col("src").alias("nid"))
-            .agg(F.min("label").alias("nb_label"))
-        )
-        stepped = labels.join(nb_label, "nid", "left").select(
-            "nid", F.col("label").alias("old"), F.least("label", F.coalesce("nb_label", "label")).alias("label")
-        )
-        # pointer jump: take the label's label
-        target = stepped.select(F.col("nid").alias("t_nid"), F.col("label").alias("t_label"))
-        jumped = materialize(
-            stepped.join(target, F.col("label") == F.col("t_nid"), "left").select(
-                "nid", "old", F.least("label", F.coalesce("t_label", "label")).alias("label")
-            )
-        )
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("nid", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    hops = edges.join(least, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return hops.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(nid, label): the smallest id of the component of every id that has an edge.
+
+    ``edges`` holds integer ids in columns ``a`` and ``b``, undirected, with
+    repeats and self-links allowed. Ids without a link to another id are not
+    returned; they are their own component.
+    """
+    spark = edges.sparkSession
+    base = work_dir(spark, "components")
+    mark = F.struct(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")))
+
+    def written(df: DataFrame, step: int) -> DataFrame:
+        df.write.parquet(f"{base}/{step}")
+        return spark.read.schema("u bigint, v bigint").parquet(f"{base}/{step}")
+
+    now = written(
+        edges.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").cast("bigint").alias("u"), F.least("a", "b").cast("bigint").alias("v"))
+        .distinct(),
+        0,
+    )
+    step, before = 0, None
+    while (seen := now.select(mark.alias("m")).first().m) != before:
+        before = seen
+        step += 1
+        now = written(_small_star(_large_star(now)), step)
+        drop_folder(spark, f"{base}/{step - 1}")
+    return now.select(F.col("u").alias("nid"), F.col("v").alias("label")).unionByName(
+        now.select(F.col("v").alias("nid"), F.col("v").alias("label")).distinct()
+    )
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node of its component.
 
     ``nodes`` has a column ``node``; ``edges`` has columns ``a`` and ``b``
     (undirected, both endpoints among the nodes). Returns (node, component).
-    The rounds run on integer ids given in node order, so the smallest id of
+    The steps run on integer ids given in node order, so the smallest id of
     a component is its smallest node.
     """
     checkpoint_root(nodes.sparkSession)
@@ -81,9 +97,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     ea = ids.select(F.col("node").alias("a"), F.col("nid").alias("src"))
     eb = ids.select(F.col("node").alias("b"), F.col("nid").alias("dst"))
     id_edges = edges.join(ea, "a").join(eb, "b").select(F.col("src").alias("a"), F.col("dst").alias("b"))
-    labels = _components_of_ids(ids.select("nid"), id_edges, max_rounds)
+    labels = ids.join(component_labels(id_edges), "nid", "left").select("node", F.coalesce("label", "nid").alias("label"))
     names = ids.select(F.col("nid").alias("label"), F.col("node").alias("component"))
-    return labels.join(ids, "nid").join(names, "label").select("node", "component")
+    return labels.join(names, "label").select("node", "component")
 
 
 def component_table(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def drop_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job made itself in this run."""
+    fs, p, _ = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def save_table(
     df: DataFrame,
     target: str,

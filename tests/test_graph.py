@@ -32,6 +32,17 @@ def test_components_match_union_find(spark):
         assert got == ref.components(nodes, edges)
 
 
+def test_long_chain_with_its_smallest_node_at_the_far_end(spark):
+    n = 500
+    rows = [(i, i + 1) for i in range(1, n)] + [(n, 0)] + [(1000, 1000), (7, 8), (2000, 2001)]
+    got = {r.nid: r.label for r in G.component_labels(spark.createDataFrame(rows, "a bigint, b bigint")).collect()}
+    assert got == {**{i: 0 for i in range(n + 1)}, 2000: 2000, 2001: 2000}
+
+
+def test_no_edges_give_no_labels(spark):
+    assert G.component_labels(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
+
+
 def test_component_table_sizes(spark):
     nodes, edges = _random_graph(5)
     ndf = spark.createDataFrame([(n,) for n in nodes], "node string")
