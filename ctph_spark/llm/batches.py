@@ -1,11 +1,14 @@
-"""Arrow batches cut to a bounded amount of text, for tasks that work on many documents at once."""
+"""Arrow batches of text as flat arrays, for tasks that work on many documents at once."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def by_text(batches: Iterator[pa.RecordBatch], column: str, most: int = 8_000_000) -> Iterator[pa.RecordBatch]:
@@ -20,3 +23,89 @@ def by_text(batches: Iterator[pa.RecordBatch], column: str, most: int = 8_000_00
             held += length
         if batch.num_rows > start:
             yield batch.slice(start)
+
+
+def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts in a row, and where each text starts, with the end; null texts are empty."""
+    raw = pc.fill_null(column, "").cast(pa.large_binary())
+    _, starts, data = raw.buffers()
+    starts = np.frombuffer(starts, np.int64)[raw.offset : raw.offset + len(raw) + 1]
+    data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
+    return data[starts[0] : starts[-1]], starts - starts[0]
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Spread 64-bit values evenly."""
+    for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+        x = (x ^ (x >> np.uint64(33))) * np.uint64(factor)
+    return x ^ (x >> np.uint64(33))
+
+
+def summed_table(df: DataFrame, fill, size: int, dtype: str) -> np.ndarray:
+    """A table of ``size`` numbers, added up over all rows of ``df`` with saturation.
+
+    ``fill(table, batch)`` adds a batch to a task's table. The tables travel
+    in 64 parts that are added separately, so what reaches one task or the
+    driver depends on ``size`` only. For ``bool`` the sum is "any".
+    """
+    parts = 64
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(size, dtype)
+        for batch in batches:
+            fill(table, batch)
+        used = [n for n, part in enumerate(np.split(table, parts)) if part.any()]
+        blobs = [np.split(table, parts)[n].tobytes() for n in used]
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(blobs, pa.binary())], names=["part", "blob"])
+
+    def add(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, part = np.zeros(size // parts, np.int64), 0
+        for batch in group:
+            part = batch["part"][0].as_py() if batch.num_rows else part
+            for blob in batch["blob"]:
+                total += np.frombuffer(blob.as_buffer(), dtype)
+        top = 1 if dtype == "bool" else np.iinfo(dtype).max
+        blob = np.minimum(total, top).astype(dtype).tobytes()
+        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([blob], pa.binary())], names=["part", "blob"])
+
+    out = np.zeros(size, dtype)
+    schema = "part int, blob binary"
+    # groups of tasks first, so that one task never gets the parts of all
+    few = df.mapInArrow(count, schema).withColumn("_g", F.pmod(F.spark_partition_id(), F.lit(64)))
+    some = few.groupBy("part", "_g").applyInArrow(add, schema)
+    for row in some.groupBy("part").applyInArrow(add, schema).collect():
+        out[row.part * (size // parts) : (row.part + 1) * (size // parts)] = np.frombuffer(row.blob, dtype)
+    return out
+
+
+#: Bits that mark documents a later pass needs; more marked documents only let more rows through.
+MARKED = 1 << 24
+
+
+def _place(ids: pa.Array) -> np.ndarray:
+    return mixed(ids.to_numpy(zero_copy_only=False).astype(np.uint64)) >> np.uint64(64 - MARKED.bit_length() + 1)
+
+
+def by_wanted(docs: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` in two parts: rows that may have a ``doc_id`` of ``wanted``, and rows that surely have none.
+
+    The choice is made where the rows are read, so a join with ``wanted``
+    needs to shuffle few other texts. It still has to make the choice exact:
+    the marks have a fixed size. Both ``doc_id`` columns are free of nulls.
+    """
+
+    def mark(table: np.ndarray, batch: pa.RecordBatch) -> None:
+        table[_place(batch["doc_id"])] = True
+
+    bits = np.packbits(summed_table(wanted.select("doc_id"), mark, MARKED, "bool"))
+    marks = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def chosen(value: bool):
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            marked = np.unpackbits(marks.value).astype(bool)
+            for batch in batches:
+                yield batch.filter(pa.array(marked[_place(batch["doc_id"])] == value))
+
+        return docs.mapInArrow(choose, docs.schema)
+
+    return chosen(True), chosen(False)
