@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from ctph_spark.llm.common import stored, table
 
@@ -25,7 +26,7 @@ SEGMENTS = 4
 WIDTH = BITS // SEGMENTS
 
 
-@F.pandas_udf("bigint")
+@F.pandas_udf(LongType())
 def sign_code(vectors: pd.Series) -> pd.Series:
     """The signs of a vector's first 64 components as the bits of an integer; null for null or unusable vectors."""
 
