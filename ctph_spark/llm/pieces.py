@@ -17,6 +17,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -201,6 +202,12 @@ class PieceCoder:
         return b"".join(map(self.raw.__getitem__, ids.tolist())).decode()[1:]
 
 
+@cache
+def coder(path: str) -> PieceCoder:
+    """One coder for all tasks that a Python worker runs."""
+    return PieceCoder(path)
+
+
 def segment_texts(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 1) -> DataFrame:
     """(doc_id, pieces, n_pieces, pieces_crc32, restored): each whole text as piece ids.
 
@@ -209,17 +216,16 @@ def segment_texts(docs: DataFrame, model: str, dropout: float = 0.1, seed: int =
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = PieceCoder(model)
         for batch in by_text(batches, "text"):
             texts, keys = batch["text"].to_pylist(), [k or 0 for k in batch["doc_id"].to_pylist()]
-            ids = coder.encode(texts, keys, dropout, seed)
+            ids = coder(model).encode(texts, keys, dropout, seed)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
                     pa.array(ids, pa.list_(pa.int32())),
                     pa.array([len(i) for i in ids], pa.int64()),
                     pa.array([zlib.crc32(i.astype("<u4").tobytes()) for i in ids], pa.int64()),
-                    pa.array([coder.decode(i) == (t or "") for i, t in zip(ids, texts, strict=True)], pa.bool_()),
+                    pa.array([coder(model).decode(i) == (t or "") for i, t in zip(ids, texts, strict=True)], pa.bool_()),
                 ],
                 names=["doc_id", "pieces", "n_pieces", "pieces_crc32", "restored"],
             )

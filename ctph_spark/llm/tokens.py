@@ -14,6 +14,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,12 @@ from ctph_spark.session import work_dir
 
 #: White space as the tokenizer's own splitting rule sees it.
 SPACE = r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: A run of other characters with the space before it, or white space up to that space.
-SPLIT = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+LETTERS = r"a-zA-Z\xc0-\xd6\xd8-\xf6\xf8-\u02af"
+#: A word before white space or plain punctuation, another run without white space, or white space;
+#: a space goes with what follows it.
+SPLIT = re.compile(
+    rf" ?[{LETTERS}]++(?=[{SPACE}.,;:!?)]|$)| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
+)
 END_ID = 0
 #: A shard is closed once it holds this many ids.
 SHARD_IDS = 1 << 20
@@ -49,7 +54,7 @@ class CachedEncoder:
     ``room`` pieces are remembered between texts.
     """
 
-    def __init__(self, path: str, room: int = 1_000_000):
+    def __init__(self, path: str, room: int = 600_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
@@ -76,10 +81,19 @@ class CachedEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian integers; a null text has none."""
         pieces = [SPLIT.findall(text or "") for text in texts]
+        new = list({p for found in pieces for p in found if p not in self.known})
+        self._learn(new)
+        out = [b"".join(map(self.known.__getitem__, found)) for found in pieces]
         if len(self.known) > self.room:
-            self.known.clear()
-        self._learn(list({p for found in pieces for p in found if p not in self.known}))
-        return [b"".join(map(self.known.__getitem__, found)) for found in pieces]
+            for piece in new:
+                del self.known[piece]
+        return out
+
+
+@cache
+def encoder(path: str) -> CachedEncoder:
+    """One encoder for all tasks that a Python worker runs, so they share what it remembers."""
+    return CachedEncoder(path)
 
 
 def _mix(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -177,17 +191,17 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, shard_ids: in
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = CachedEncoder(tokenizer)
-        end = np.array([END_ID], encoder.dtype).tobytes()
-        width, part = encoder.dtype.itemsize, TaskContext.get().partitionId()
+        coder = encoder(tokenizer)
+        end = np.array([END_ID], coder.dtype).tobytes()
+        width, part = coder.dtype.itemsize, TaskContext.get().partitionId()
         keys, payloads, held, shard, start = [], [], 0, 0, 0
 
         def row() -> pa.RecordBatch:
             packed = {"part": part, "shard": shard, "start": start} | pack_shard(keys, payloads, width)
             return pa.RecordBatch.from_pylist([packed], schema=arrow)
 
-        for batch in by_text(batches, "text"):
-            for key, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist()), strict=True):
+        for batch in by_text(batches, "text", 3_000_000):
+            for key, ids in zip(batch["doc_id"].to_pylist(), coder.encode(batch["text"].to_pylist()), strict=True):
                 keys.append(NO_KEY if key is None else key)
                 payloads.append(ids + end)
                 held += len(payloads[-1])
