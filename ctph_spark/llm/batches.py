@@ -78,6 +78,64 @@ def summed_table(df: DataFrame, fill, size: int, dtype: str) -> np.ndarray:
     return out
 
 
+#: Bits that mark values which occur more than once; more marked values only let more values through.
+REPEATED = 1 << 26
+
+
+def repeated_marks(values: DataFrame) -> np.ndarray:
+    """Marks, by leading bits, for the values that occur more than once.
+
+    ``values`` has one column with lists of evenly spread 64-bit hashes. Each
+    task packs its distinct values by range, one row for each range, so the
+    shuffle moves 8 bytes a value and a value that is everywhere travels once
+    from each task. What comes back has a fixed size. Test a value with
+    ``is_marked``.
+    """
+    ranges = 1 << (4 * int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    ranges = min(max(ranges, 64), REPEATED // 8)
+    shift = np.uint64(64 - ranges.bit_length() + 1)
+
+    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
+        found, times = np.unique(np.concatenate(held), return_counts=True)
+        found = np.repeat(found, np.minimum(times, 2))
+        cuts = np.searchsorted(found >> shift, np.arange(ranges + 1, dtype=np.uint64))
+        used = np.flatnonzero(np.diff(cuts))
+        blobs = [found[cuts[n] : cuts[n + 1]].tobytes() for n in used]
+        return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(blobs, pa.binary())], names=["part", "blob"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for batch in batches:
+            held.append(batch.column(0).flatten().to_numpy(zero_copy_only=False).view(np.uint64))
+            if sum(map(len, held)) > 4_000_000:
+                yield packed(held)
+                held = []
+        if held:
+            yield packed(held)
+
+    def mark(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, part = [], 0
+        for batch in group:
+            part = batch["part"][0].as_py() if batch.num_rows else part
+            held += [np.frombuffer(blob.as_buffer(), np.uint64) for blob in batch["blob"]]
+        found = np.sort(np.concatenate(held))
+        bits = np.zeros(REPEATED // ranges, np.uint8)
+        bits[((found[1:][found[1:] == found[:-1]] >> np.uint64(38)) % np.uint64(len(bits))).astype(np.int64)] = 1
+        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(bits).tobytes()])], names=["part", "blob"])
+
+    schema = "part int, blob binary"
+    out = np.zeros(REPEATED // 8, np.uint8)
+    size = len(out) // ranges
+    for row in values.mapInArrow(pack, schema).groupBy("part").applyInArrow(mark, schema).collect():
+        out[row.part * size : (row.part + 1) * size] = np.frombuffer(row.blob, np.uint8)
+    return out
+
+
+def is_marked(marks: np.ndarray, values: np.ndarray) -> np.ndarray:
+    place = (values >> np.uint64(38)).astype(np.int64)
+    return (marks[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
+
+
 #: Bits that mark documents a later pass needs; more marked documents only let more rows through.
 MARKED = 1 << 24
 

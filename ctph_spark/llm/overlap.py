@@ -29,10 +29,10 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctph_spark.llm.batches import by_text, by_wanted, flat_bytes, mixed, summed_table
+from ctph_spark.llm.batches import by_text, by_wanted, flat_bytes, is_marked, mixed, repeated_marks, summed_table
 from ctph_spark.llm.common import stored, table
 from ctph_spark.operators.graph import component_labels
 
@@ -100,6 +100,11 @@ def first_tokens(tokens: np.ndarray, counts: np.ndarray, percent: int = PERCENT)
     return tokens[order[: len(tokens) - least + 1]]
 
 
+def set_id(tokens: np.ndarray) -> int:
+    """One number for a whole set."""
+    return int.from_bytes(blake2b(tokens.tobytes(), digest_size=8).digest(), "little", signed=True)
+
+
 def _similar(common: int, a: int, b: int, percent: int) -> bool:
     return 100 * common >= percent * (a + b - common)
 
@@ -109,10 +114,10 @@ def _opened(percent: int):
         """The first member of a slice that each query links with, if any; one call takes several slices."""
         a, b = [], []
         for _, rows in batches.groupby(["slice", "part"], sort=False):
-            sets = [np.frombuffer(t, np.uint64) for t in rows["tokens"]]
+            sets = [np.frombuffer(t, np.uint32) for t in rows["tokens"]]
             ids, query = rows["kind"].tolist(), rows["query"].tolist()
             members = [n for n, q in enumerate(query) if not q]
-            union = sets[members[0]] if len(members) == 1 else np.unique(np.concatenate([sets[m] for m in members] or [np.zeros(0, np.uint64)]))
+            union = sets[members[0]] if len(members) == 1 else np.unique(np.concatenate([sets[m] for m in members] or [np.zeros(0, np.uint32)]))
             for n, asks in enumerate(query):
                 if not asks:
                     continue
@@ -143,15 +148,33 @@ def _open_slices(asked: DataFrame, members: DataFrame, sets: DataFrame, percent:
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """(kind, tokens) of the documents in ``wanted`` (kind, doc_id), computed where their texts are read."""
+    """(kind, tokens) of the documents in ``wanted`` (kind, doc_id), computed where their texts are read.
+
+    Sets travel as 32-bit hashes. Two sets of 500 gain a common token by
+    chance once in 17,000 pairs, which can matter only at the very threshold.
+    """
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text(batches, "text", 2_000_000):
-            sets = [np.unique(s).tobytes() for s in shingle_hashes(batch["text"], words)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], names=["doc_id", "tokens"])
+            sets = [np.unique(s) for s in shingle_hashes(batch["text"], words)]
+            short = [np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(map(set_id, sets), pa.int64()), pa.array(short, pa.binary())],
+                names=["doc_id", "kind", "tokens"],
+            )
 
     texts, _ = by_wanted(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), wanted)
-    found = texts.mapInArrow(read, "doc_id bigint, tokens binary")
-    return stored(found.join(wanted, "doc_id").select("kind", "tokens").dropDuplicates(["kind"]), "shingle-sets")
+    found = texts.mapInArrow(read, "doc_id bigint, kind bigint, tokens binary")
+    return stored(found.join(wanted, ["doc_id", "kind"]).dropDuplicates(["doc_id", "kind"]).drop("doc_id"), "shingle-sets")
+
+
+def _enough(rest: Column, size: Column, rest_there: Column, size_there: Column, percent: int) -> Column:
+    """Whether the tokens from a common one onwards can be enough for the two sets to link.
+
+    Sets are ordered alike, so from their first common token on, the shorter
+    rest bounds what they have in common.
+    """
+    return F.least(rest, rest_there) * (100 + percent) >= percent * (size + size_there)
 
 
 def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
@@ -176,7 +199,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text(batches, "text", 2_000_000):
             sets = [np.unique(s) for s in shingle_hashes(batch["text"], words)]
-            kinds = [int.from_bytes(blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True) for s in sets]
+            kinds = [set_id(s) for s in sets]
             first = [first_tokens(s, counts.value, percent).view(np.int64) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(kinds, pa.int64()), pa.array(first, pa.list_(pa.int64()))],
@@ -185,27 +208,47 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
 
     rows = stored(docs.mapInArrow(describe, "doc_id bigint, n_shingles bigint, kind bigint, first array<bigint>"), "shingles")
     usable = rows.where("doc_id IS NOT NULL AND n_shingles > 0")
-    tokens = usable.select("kind", F.explode("first").alias("token"))
-    shared = tokens.groupBy("token").agg(F.min("kind").alias("leader"), F.max("kind").alias("other")).where("leader < other")
-    matrix = stored(tokens.join(shared.drop("other"), "token").distinct(), "token-groups")
+    marks = spark.sparkContext.broadcast(repeated_marks(usable.select("first")))
+
+    @F.pandas_udf("array<struct<token:bigint,rest:bigint>>")
+    def again(sizes: pd.Series, first: pd.Series) -> pd.Series:
+        """The first tokens that may occur elsewhere, and how many tokens of the set are left from there."""
+        out = []
+        for size, tokens in zip(sizes, first, strict=True):
+            hit = np.flatnonzero(is_marked(marks.value, tokens.view(np.uint64)))
+            out.append([{"token": int(tokens[n]), "rest": int(size - n)} for n in hit])
+        return pd.Series(out, dtype=object)
+
+    tokens = usable.select("kind", F.col("n_shingles").alias("size"), F.explode(again("n_shingles", "first")).alias("t"))
+    tokens = stored(tokens.select("kind", "size", "t.token", "t.rest").distinct(), "common-tokens")
+    here = F.struct("kind", "size", "rest")
+    shared = tokens.groupBy("token").agg(F.min(here).alias("leader"), F.max("kind").alias("other")).where("leader.kind < other")
+    matrix = stored(tokens.join(shared.drop("other"), "token"), "token-groups")
     kinds = usable.groupBy("kind").agg(F.min("doc_id").alias("doc_id"))
     sets = _sets_of(docs, stored(kinds.join(matrix.select("kind").distinct(), "kind"), "shingle-kinds"), words)
 
-    near = matrix.where("kind != leader").groupBy("kind", "leader").agg(F.count(F.lit(1)).alias("n"))
+    bound = _enough(F.col("rest"), F.col("size"), F.col("leader.rest"), F.col("leader.size"), percent)
+    near = matrix.where((F.col("kind") != F.col("leader.kind")) & bound)
+    near = near.groupBy("kind", F.col("leader.kind").alias("leader")).agg(F.count(F.lit(1)).alias("n"))
     asked = near.groupBy("kind").agg(F.max(F.struct("n", "leader")).alias("best")).select("kind", F.col("best.leader").alias("slice"))
     leaders = asked.select(F.col("slice").alias("kind"), "slice").distinct()
     links = stored(_open_slices(asked, leaders, sets, percent), "shingle-links")
 
     groups = component_labels(links).withColumnRenamed("nid", "kind")
-    placed = matrix.select("token", "kind").join(groups, "kind", "left").select("token", "kind", F.coalesce("label", "kind").alias("label"))
+    columns = ["token", "kind", "size", "rest"]
+    placed = matrix.select(*columns).join(groups, "kind", "left").select(*columns, F.coalesce("label", "kind").alias("label"))
     placed = stored(placed, "token-labels")
     mixed_tokens = placed.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     members = placed.join(mixed_tokens.select("token"), "token")
     sizes = members.groupBy("label").agg(F.ceil(F.count_distinct("kind") / SLICE).cast("int").alias("slices"))
     members = members.join(sizes, "label").withColumn("slice", F.xxhash64("label", F.pmod(F.xxhash64("kind"), "slices")))
-    members = stored(members.select("token", "kind", "label", "slice"), "token-slices")
-    slices = members.select("token", F.col("slice").alias("into"), F.col("label").alias("of")).distinct()
-    crossing = members.join(slices, "token").where("label > of").select("kind", F.col("into").alias("slice")).distinct()
+    members = stored(members.select(*columns, "label", "slice"), "token-slices")
+    slices = members.groupBy("token", F.col("slice").alias("into"), F.col("label").alias("of")).agg(
+        F.max("rest").alias("most_rest"), F.min("size").alias("least_size")
+    )
+    bound = _enough(F.col("rest"), F.col("size"), F.col("most_rest"), F.col("least_size"), percent)
+    crossing = members.join(slices, "token").where((F.col("label") > F.col("of")) & bound)
+    crossing = crossing.select("kind", F.col("into").alias("slice")).distinct()
     more = _open_slices(crossing, members.select("kind", "slice").distinct(), sets, percent)
 
     labels = component_labels(stored(links.unionByName(more), "shingle-edges")).withColumnRenamed("nid", "kind")
