@@ -107,7 +107,7 @@ def repeated_marks(values: DataFrame) -> np.ndarray:
         held: list[np.ndarray] = []
         for batch in batches:
             held.append(batch.column(0).flatten().to_numpy(zero_copy_only=False).view(np.uint64))
-            if sum(map(len, held)) > 4_000_000:
+            if sum(map(len, held)) > 1_000_000:
                 yield packed(held)
                 held = []
         if held:

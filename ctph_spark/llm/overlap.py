@@ -105,41 +105,45 @@ def set_id(tokens: np.ndarray) -> int:
     return int.from_bytes(blake2b(tokens.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def _similar(common: int, a: int, b: int, percent: int) -> bool:
-    return 100 * common >= percent * (a + b - common)
-
-
 def _opened(percent: int):
-    def opened(batches: pd.DataFrame) -> pd.DataFrame:
-        """The first member of a slice that each query links with, if any; one call takes several slices."""
-        a, b = [], []
-        for _, rows in batches.groupby(["slice", "part"], sort=False):
+    def opened(batch: pd.DataFrame) -> pd.DataFrame:
+        """One link from each query to every other label it links with in its slice; one call takes several slices."""
+        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for _, rows in batch.groupby(["slice", "part"], sort=False):
+            query, kind, label = rows["query"].to_numpy(), rows["kind"].to_numpy(), rows["label"].to_numpy()
             sets = [np.frombuffer(t, np.uint32) for t in rows["tokens"]]
-            ids, query = rows["kind"].tolist(), rows["query"].tolist()
-            members = [n for n, q in enumerate(query) if not q]
-            union = sets[members[0]] if len(members) == 1 else np.unique(np.concatenate([sets[m] for m in members] or [np.zeros(0, np.uint32)]))
-            for n, asks in enumerate(query):
-                if not asks:
-                    continue
-                mine = np.intersect1d(sets[n], union, assume_unique=True)
-                if 100 * len(mine) < percent * len(sets[n]):
+            members = np.flatnonzero(~query)
+            if not len(members):
+                continue
+            sizes = np.array([len(sets[m]) for m in members])
+            union = np.concatenate([sets[m] for m in members])
+            order = np.argsort(union, kind="stable")
+            union, owner = union[order], np.repeat(np.arange(len(members)), sizes)[order]
+            for n in np.flatnonzero(query):
+                low, high = np.searchsorted(union, sets[n]), np.searchsorted(union, sets[n], "right")
+                times = high - low
+                if 100 * np.count_nonzero(times) < percent * len(sets[n]):
                     continue
-                for m in members:
-                    common = len(mine) if len(members) == 1 else len(np.intersect1d(mine, sets[m], assume_unique=True))
-                    if _similar(common, len(sets[n]), len(sets[m]), percent):
-                        a.append(ids[n])
-                        b.append(ids[m])
-                        break
-        return pd.DataFrame({"a": np.array(a, np.int64), "b": np.array(b, np.int64)})
+                at = np.arange(times.sum()) + np.repeat(low - np.cumsum(times) + times, times)
+                common = np.bincount(owner[at], minlength=len(members))
+                linked = (100 * common >= percent * (len(sets[n]) + sizes - common)) & (label[members] != label[n])
+                found = members[linked]
+                found = found[np.unique(label[found], return_index=True)[1]]
+                a.append(np.full(len(found), kind[n]))
+                b.append(kind[found])
+        return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)})
 
     return opened
 
 
 def _open_slices(asked: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between queries and members. ``asked`` has (kind, slice), ``members`` the same."""
+    """Links (a, b) between queries and members with other labels. Both have (kind, label, slice)."""
     parts = asked.groupBy("slice").agg(F.ceil(F.count(F.lit(1)) / SLICE).cast("int").alias("parts"))
-    queries = asked.join(parts, "slice").select("kind", "slice", F.pmod(F.xxhash64("kind"), "parts").cast("int").alias("part"), F.lit(True).alias("query"))
-    held = members.join(parts, "slice").select("kind", "slice", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(False).alias("query"))
+    part = F.pmod(F.xxhash64("kind"), "parts").cast("int").alias("part")
+    columns = ["kind", "label", "slice"]
+    queries = asked.join(parts, "slice").select(*columns, part, F.lit(True).alias("query"))
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    held = members.join(parts, "slice").select(*columns, every, F.lit(False).alias("query"))
     rows = stored(queries.unionByName(held), "slices")
     # slices are small and many: several go to one call
     calls = max(1, rows.count() // (2 * SLICE))
@@ -155,7 +159,7 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text(batches, "text", 2_000_000):
+        for batch in by_text(batches, "text", 1_000_000):
             sets = [np.unique(s) for s in shingle_hashes(batch["text"], words)]
             short = [np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -190,14 +194,14 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     spark = docs.sparkSession
 
     def tally(table: np.ndarray, batch: pa.RecordBatch) -> None:
-        for part in by_text(iter([batch]), "text", 2_000_000):
+        for part in by_text(iter([batch]), "text", 1_000_000):
             tokens = np.concatenate(shingle_hashes(part["text"], words))
             table += np.bincount(tokens >> np.uint64(64 - COUNTED.bit_length() + 1), minlength=COUNTED).astype(table.dtype)
 
     counts = spark.sparkContext.broadcast(summed_table(docs.select("text"), tally, COUNTED, "uint32"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text(batches, "text", 2_000_000):
+        for batch in by_text(batches, "text", 1_000_000):
             sets = [np.unique(s) for s in shingle_hashes(batch["text"], words)]
             kinds = [set_id(s) for s in sets]
             first = [first_tokens(s, counts.value, percent).view(np.int64) if len(s) else None for s in sets]
@@ -231,8 +235,9 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     near = matrix.where((F.col("kind") != F.col("leader.kind")) & bound)
     near = near.groupBy("kind", F.col("leader.kind").alias("leader")).agg(F.count(F.lit(1)).alias("n"))
     asked = near.groupBy("kind").agg(F.max(F.struct("n", "leader")).alias("best")).select("kind", F.col("best.leader").alias("slice"))
-    leaders = asked.select(F.col("slice").alias("kind"), "slice").distinct()
-    links = stored(_open_slices(asked, leaders, sets, percent), "shingle-links")
+    asked = stored(asked, "leaders")
+    leaders = asked.select(F.col("slice").alias("kind"), F.col("slice").alias("label"), "slice").distinct()
+    links = stored(_open_slices(asked.withColumn("label", F.col("kind")), leaders, sets, percent), "shingle-links")
 
     groups = component_labels(links).withColumnRenamed("nid", "kind")
     columns = ["token", "kind", "size", "rest"]
@@ -240,16 +245,18 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     placed = stored(placed, "token-labels")
     mixed_tokens = placed.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     members = placed.join(mixed_tokens.select("token"), "token")
-    sizes = members.groupBy("label").agg(F.ceil(F.count_distinct("kind") / SLICE).cast("int").alias("slices"))
-    members = members.join(sizes, "label").withColumn("slice", F.xxhash64("label", F.pmod(F.xxhash64("kind"), "slices")))
+    # documents with one leader are alike, so a query finds its candidates in few slices
+    members = members.join(asked.withColumnRenamed("slice", "family"), "kind", "left").withColumn("family", F.coalesce("family", "kind"))
+    sizes = members.groupBy("family").agg(F.ceil(F.count_distinct("kind") / SLICE).cast("int").alias("slices"))
+    members = members.join(sizes, "family").withColumn("slice", F.xxhash64("family", F.pmod(F.xxhash64("kind"), "slices")))
     members = stored(members.select(*columns, "label", "slice"), "token-slices")
-    slices = members.groupBy("token", F.col("slice").alias("into"), F.col("label").alias("of")).agg(
-        F.max("rest").alias("most_rest"), F.min("size").alias("least_size")
+    slices = members.groupBy("token", F.col("slice").alias("into")).agg(
+        F.min("label").alias("of"), F.max("rest").alias("most_rest"), F.min("size").alias("least_size")
     )
     bound = _enough(F.col("rest"), F.col("size"), F.col("most_rest"), F.col("least_size"), percent)
     crossing = members.join(slices, "token").where((F.col("label") > F.col("of")) & bound)
-    crossing = crossing.select("kind", F.col("into").alias("slice")).distinct()
-    more = _open_slices(crossing, members.select("kind", "slice").distinct(), sets, percent)
+    crossing = crossing.select("kind", "label", F.col("into").alias("slice")).distinct()
+    more = _open_slices(crossing, members.select("kind", "label", "slice").distinct(), sets, percent)
 
     labels = component_labels(stored(links.unionByName(more), "shingle-edges")).withColumnRenamed("nid", "kind")
     of = usable.select("doc_id", "kind").join(labels, "kind", "left").select("doc_id", "kind", F.coalesce("label", "kind").alias("label"))
