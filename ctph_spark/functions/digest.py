@@ -22,8 +22,8 @@ MAX_SIGNATURE_LENGTH = 64
 # Width of the substring windows that are indexed and compared.
 GRAM_WIDTH = 7
 
-_SIG_CHARSET = r"^[A-Za-z0-9+/]*$"
-_BLOCK_SIZE_PATTERN = r"^[0-9]{1,19}$"
+_SIG_CHARSET = r"\A[A-Za-z0-9+/]*\z"
+_BLOCK_SIZE_PATTERN = r"\A[0-9]{1,19}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -180,7 +180,7 @@ def text_grams(sig: Column | str) -> Column:
 def double_scale(block_size: Column | str) -> Column:
     """Scale of the double signature, 2 x block size.
 
-    Null when 2 x block size does not fit in a long; such a part can only
-    meet a signature whose block size is out of range, so it never matches.
+    Beyond the range of a long it wraps to a negative value. No signature has
+    such a scale, so these parts still meet each other and nothing else.
     """
-    return F.try_multiply(_col(block_size), F.lit(2).cast("long"))
+    return F.shiftleft(_col(block_size).cast("bigint"), 1)

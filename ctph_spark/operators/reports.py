@@ -7,7 +7,7 @@ all reports) is pre-aggregated inside each map task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ctph_spark.functions import digest as D
@@ -125,14 +125,19 @@ def feed_overlap(clean: DataFrame) -> DataFrame:
         .groupBy("feed_a", "feed_b")
         .agg(F.count("*").alias("n_shared"))
     )
-    na = F.broadcast(per_feed.select(F.col("feed_id").alias("feed_a"), F.col("n_files").alias("na")))
-    nb = F.broadcast(per_feed.select(F.col("feed_id").alias("feed_b"), F.col("n_files").alias("nb")))
+    na = per_feed.select(F.col("feed_id").alias("feed_a"), F.col("n_files").alias("na"))
+    nb = per_feed.select(F.col("feed_id").alias("feed_b"), F.col("n_files").alias("nb"))
     return shared.join(na, "feed_a").join(nb, "feed_b").select(
         "feed_a", "feed_b", "n_shared",
         (F.col("n_shared") / (F.col("na") + F.col("nb") - F.col("n_shared"))).alias("jaccard"),
     )
 
 
+def utc_day(at: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(at) if isinstance(at, str) else at) / 86400).cast("int"))
+
+
 def approx_distinct_digests_per_feed_day(clean: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct digests per feed and UTC day of first sighting.
 
@@ -140,7 +145,7 @@ def approx_distinct_digests_per_feed_day(clean: DataFrame, rsd: float = 0.02) ->
     groups fall in the sketch's linear-counting range and come out near exact.
     """
     rows = valid_reports(clean).where(F.col("first_seen").isNotNull())
-    return rows.groupBy("feed_id", F.to_date("first_seen").alias("day")).agg(
+    return rows.groupBy("feed_id", utc_day("first_seen").alias("day")).agg(
         F.approx_count_distinct("digest", rsd).cast("double").alias("est_digests")
     )
 

@@ -108,3 +108,18 @@ def test_text_grams_keep_order_and_runs(spark):
     row = I.build_text_index(df).first()
     assert row.grams == ["AAAAAAA", "AAAAAAB"]
     assert row.double_grams == ["abcdefg"]
+
+
+def test_line_ends_inside_a_digest_are_invalid(spark):
+    rows = ["48\n:ABCDEFGHIJ:abc", "48:ABCDEFGHIJ\n:abc", "48:ABCDEFGHIJ:abc\u2028", "48:ABCDEFGHIJ:abc\n"]
+    df = spark.createDataFrame([(n, r) for n, r in enumerate(rows)], "n int, digest string")
+    got = [r.e for r in df.select("n", D.digest_error("digest").alias("e")).orderBy("n").collect()]
+    assert got == ["block_size", "charset", "charset", None]
+
+
+def test_largest_block_size_matches_itself(spark):
+    from ctph_spark.operators import index as I
+    from ctph_spark.operators import lookup as L
+
+    index = I.digest_index(spark.createDataFrame([("9223372036854775807:ABC:JKLMNOPQ",)], "digest string"))
+    assert [r.score for r in L.lookup_many(index, index).collect()] == [100]
