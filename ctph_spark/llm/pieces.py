@@ -30,7 +30,7 @@ from ctph_spark.llm.common import table
 
 SPACE = "▁"
 #: Characters that are segmented together.
-TOGETHER = 300_000
+TOGETHER = 100_000
 NO_MERGE = np.int32(2**31 - 1)
 _WORD_END = re.compile(r"[^ ] ")
 
@@ -216,7 +216,7 @@ def segment_texts(docs: DataFrame, model: str, dropout: float = 0.1, seed: int =
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text(batches, "text"):
+        for batch in by_text(batches, "text", 1_000_000):
             texts, keys = batch["text"].to_pylist(), [k or 0 for k in batch["doc_id"].to_pylist()]
             ids = coder(model).encode(texts, keys, dropout, seed)
             yield pa.RecordBatch.from_arrays(
