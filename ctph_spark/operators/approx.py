@@ -14,18 +14,14 @@ from pyspark.sql import functions as F
 
 from ctph_spark.operators.index import postings
 
-# Hash-sampling resolution: digests are kept when their hash bucket falls below p * 2^20.
+# Hash-sampling resolution: digests are kept when their hash bucket falls below rate * 2^20.
 _BUCKETS = 1 << 20
-# Expected sampled postings at the lower bound count; 3600 keeps the relative
-# standard error at 1/60, so 10% is six standard errors.
-_SAMPLE_TARGET = 3600
 
 
 def key_counts(digest_index: DataFrame) -> DataFrame:
     """(scale, gram, n_digests) over distinct digests; each digest posts a key at most once."""
     return (
         postings(digest_index)
-        .where(F.col("scale").isNotNull())
         .groupBy("scale", "gram")
         .agg(F.count("*").alias("n_digests"))
     )
@@ -41,33 +37,21 @@ def gram_skew_profile(digest_index: DataFrame, top: int = 100) -> DataFrame:
         "scale",
         "gram",
         "n_digests",
-        (F.col("n_digests") * (F.col("n_digests") - 1) / 2).cast("bigint").alias("pair_load"),
+        F.expr("n_digests * (n_digests - 1) div 2").alias("pair_load"),
     )
 
 
-def approx_hot_grams(digest_index: DataFrame, share: float = 0.001, sample_target: int = _SAMPLE_TARGET) -> DataFrame:
+def approx_hot_grams(digest_index: DataFrame, share: float = 0.001, rate: float = 1.0) -> DataFrame:
     """Keys posted by at least ``share`` of the distinct digests, with estimated counts.
 
-    Digests are sampled by a hash of the digest at rate p, chosen so that a
-    key at half the threshold still has about ``sample_target`` (3600)
-    sampled postings; counts are scaled by 1/p. Below about seven million
-    digests p is 1 and the
-    counts are exact. Keys whose estimate reaches 0.75 x threshold are kept,
-    which includes every key at or above the threshold and excludes every key
-    below half of it.
+    Digests are sampled by their hash at ``rate`` and counts scaled up; at the
+    default rate all digests are counted. Keys whose estimate reaches 0.75 x
+    threshold are kept, which leaves room for the error of a sample: with
+    about 3600 sampled digests at half the threshold, 10% are six standard
+    errors.
     """
-    n = digest_index.count()
-    if n == 0:
-        return digest_index.sparkSession.createDataFrame([], "scale bigint, gram bigint, est_digests double")
-    low = 0.5 * share * n
-    p = min(1.0, sample_target / low)
-    cut = math.ceil(p * _BUCKETS)
-    sampled = digest_index
-    if p < 1.0:
-        sampled = digest_index.where(F.pmod(F.xxhash64("digest"), F.lit(_BUCKETS)) < cut)
-    scale_up = _BUCKETS / cut if p < 1.0 else 1.0
-    return (
-        key_counts(sampled)
-        .select("scale", "gram", (F.col("n_digests") * F.lit(scale_up)).alias("est_digests"))
-        .where(F.col("est_digests") >= 0.75 * share * n)
-    )
+    least = 0.75 * share * digest_index.count()
+    cut = math.ceil(rate * _BUCKETS)
+    sampled = digest_index.where(F.pmod(F.xxhash64("digest"), F.lit(_BUCKETS)) < cut)
+    counts = key_counts(sampled).select("scale", "gram", (F.col("n_digests") * F.lit(_BUCKETS / cut)).alias("est_digests"))
+    return counts.where(F.col("est_digests") >= least)

@@ -5,13 +5,8 @@ scale = 2 x block size. The three block-size cases (equal, corpus twice the
 probe, corpus half the probe) are all the single rule "share a gram at the
 same scale", so one equi-join on (scale, gram) finds every candidate.
 
-Join strategy. When the probe postings are few enough (counted, not
-guessed) they are broadcast: the corpus postings are then generated and
-joined inside the scan tasks, no corpus row is shuffled, and because a
-corpus digest's postings are all produced by the same task the partial
-aggregate of the following ``distinct`` removes repeated pairs before the
-shuffle. Above the limit both sides are shuffled on (scale, gram) and
-adaptive execution splits hot gram keys (skew join).
+Adaptive execution picks the join: it broadcasts the probe postings when they
+turn out small, else shuffles both sides on (scale, gram) and splits hot keys.
 """
 
 from __future__ import annotations
@@ -21,33 +16,16 @@ from pyspark.sql import functions as F
 
 from ctph_spark.operators.index import postings
 
-# Largest probe-postings table that is broadcast (about 150 bytes per row).
-BROADCAST_MAX_POSTINGS = 500_000
-# Largest probe table broadcast for the array-overlap strategy.
-BROADCAST_MAX_PROBES = 20_000
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """Broadcast ``df`` only when a bounded count shows it has at most ``max_rows`` rows."""
-    fits = df.limit(max_rows + 1).count() <= max_rows
-    return (F.broadcast(df), True) if fits else (df, False)
-
-
-def candidates_postings(
-    corpus_index: DataFrame,
-    probe_index: DataFrame,
-    include_identical: bool = False,
-    broadcast_max_postings: int = BROADCAST_MAX_POSTINGS,
-) -> DataFrame:
+def candidates_postings(corpus_index: DataFrame, probe_index: DataFrame, include_identical: bool = False) -> DataFrame:
     """Distinct (corpus_digest, probe_digest) pairs sharing a gram at the same scale.
 
     Both inputs are digest indexes (digest, block_size, grams, double_grams)
     of distinct digests. Identical digests are dropped unless
     ``include_identical``.
     """
-    cp = postings(corpus_index).where(F.col("scale").isNotNull()).withColumnRenamed("digest", "corpus_digest")
-    pp = postings(probe_index).where(F.col("scale").isNotNull()).withColumnRenamed("digest", "probe_digest")
-    pp, _ = broadcast_if_small(pp, broadcast_max_postings)
+    cp = postings(corpus_index).withColumnRenamed("digest", "corpus_digest")
+    pp = postings(probe_index).withColumnRenamed("digest", "probe_digest")
     pairs = cp.join(pp, ["scale", "gram"]).select("corpus_digest", "probe_digest")
     if not include_identical:
         pairs = pairs.where(F.col("corpus_digest") != F.col("probe_digest"))
@@ -69,27 +47,17 @@ def _scaled_parts(index: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-def candidates_overlap(
-    corpus_index: DataFrame,
-    probe_index: DataFrame,
-    include_identical: bool = True,
-    broadcast_max_probes: int = BROADCAST_MAX_PROBES,
-) -> DataFrame:
+def candidates_overlap(corpus_index: DataFrame, probe_index: DataFrame, include_identical: bool = True) -> DataFrame:
     """The same candidate pairs found by joining on scale and testing array overlap.
 
     Each corpus part meets every probe part at its scale and keeps the pair
-    when the gram arrays intersect. This suits a small probe set, which is
-    broadcast. It compares all parts at a scale, so above
-    ``broadcast_max_probes`` probes the postings join is used instead; the
-    result is the same.
+    when the gram arrays intersect. This suits few probes, since it compares
+    all parts at a scale; the result is that of the postings join.
     """
     probe_parts = _scaled_parts(probe_index, "probe")
-    small_probes, fits = broadcast_if_small(probe_parts, 2 * broadcast_max_probes)
-    if not fits:
-        return candidates_postings(corpus_index, probe_index, include_identical)
     corpus_parts = _scaled_parts(corpus_index, "corpus")
     pairs = (
-        corpus_parts.join(small_probes, "scale")
+        corpus_parts.join(probe_parts, "scale")
         .where(F.arrays_overlap("corpus_grams", "probe_grams"))
         .select("corpus_digest", "probe_digest")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ctph_spark.functions import digest as D
 from ctph_spark.functions.score import similarity
-from ctph_spark.operators.candidates import BROADCAST_MAX_POSTINGS, candidates_overlap, candidates_postings
+from ctph_spark.operators.candidates import candidates_overlap, candidates_postings
 
 MATCH_COLUMNS = ("corpus_digest", "probe_digest", "score")
 
@@ -56,18 +56,16 @@ def lookup_many(
     min_score: int = 1,
     include_identical: bool = True,
     strategy: str = "postings",
-    broadcast_max_postings: int = BROADCAST_MAX_POSTINGS,
 ) -> DataFrame:
     """The match set: (corpus_digest, probe_digest, score) with score >= ``min_score``.
 
     Both inputs are digest indexes of distinct digests. ``strategy`` picks
     the candidate join: "postings" (equi-join on scale and gram, the
-    default) or "overlap" (join on scale, test array overlap; small probe
-    sets only). Probe postings are broadcast only up to
-    ``broadcast_max_postings`` rows; above that both sides are shuffled.
+    default) or "overlap" (join on scale, test array overlap; for small
+    probe sets).
     """
     if strategy == "postings":
-        cands = candidates_postings(corpus_index, probe_index, True, broadcast_max_postings)
+        cands = candidates_postings(corpus_index, probe_index, include_identical=True)
     elif strategy == "overlap":
         cands = candidates_overlap(corpus_index, probe_index, include_identical=True)
     else:
@@ -96,8 +94,8 @@ def lookup_one(spark, corpus_index: DataFrame, digest: str) -> DataFrame:
     """Corpus digests similar to one literal digest, with their scores.
 
     The corpus is first cut to the block sizes that can match (half, equal,
-    double the probe's); on an index stored by block size that filter prunes
-    whole partitions, so the lookup reads at most three of them.
+    double the probe's). The stored index keeps equal block sizes together, so
+    the scan skips the row groups without them.
     """
     probe = probe_index_of(spark, digest)
     b = int(digest.strip(D.TRIM_CHARS).split(":")[0])

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ctph_spark.operators.candidates import broadcast_if_small
 from ctph_spark.operators.index import postings
 from ctph_spark.operators.lookup import _gramless_keys, score_pairs
 
 
-def self_pairs(index: DataFrame, broadcast_max_digests: int = 1_000_000) -> DataFrame:
+def _keyed_postings(index: DataFrame) -> DataFrame:
+    """Postings by the digests' 64-bit hashes: (id, scale, gram)."""
+    return postings(index.withColumn("id", F.xxhash64("digest")), digest_col="id")
+
+
+def self_pairs(index: DataFrame) -> DataFrame:
     """Unordered pairs of different digests with score >= 1: (digest_a, digest_b, score), a < b.
 
     The postings are joined with themselves on (scale, gram). A pair of
@@ -20,18 +24,30 @@ def self_pairs(index: DataFrame, broadcast_max_digests: int = 1_000_000) -> Data
     hashes are kept (a <= b), so a hash collision can only add candidates,
     which the exact score then rejects; no pair is lost.
     """
-    keyed = index.withColumn("id", F.xxhash64("digest"))
-    p = postings(keyed, digest_col="id").where(F.col("scale").isNotNull())
-    left = p.select(F.col("id").alias("id_a"), "scale", "gram")
-    right = p.select(F.col("id").alias("id_b"), "scale", "gram")
-    id_pairs = (
-        left.join(right, ["scale", "gram"])
-        .where(F.col("id_a") <= F.col("id_b"))
-        .select("id_a", "id_b")
-        .distinct()
-    )
-    names = keyed.select("id", "digest")
-    names, _ = broadcast_if_small(names, broadcast_max_digests)
+    p = _keyed_postings(index)
+    return _scored(index, p.withColumnRenamed("id", "id_a").join(p.withColumnRenamed("id", "id_b"), ["scale", "gram"]))
+
+
+def salted_self_pairs(index: DataFrame, hot_from: int, shares: int) -> DataFrame:
+    """The same pairs, with the work of hot keys divided.
+
+    A (scale, gram) key carried by ``hot_from`` digests or more is joined in
+    ``shares`` parts: each part has a share of the digests on one side and all
+    of them on the other, so every pair meets in exactly one part.
+    """
+    p = _keyed_postings(index)
+    hot = p.groupBy("scale", "gram").agg(F.count("*").alias("n")).where(F.col("n") >= hot_from)
+    parted = p.join(hot, ["scale", "gram"], "left").withColumn("parts", F.when(F.col("n").isNull(), 1).otherwise(shares))
+    left = parted.select("scale", "gram", F.col("id").alias("id_a"), F.pmod("id", "parts").cast("int").alias("salt"))
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("salt")
+    right = parted.select("scale", "gram", F.col("id").alias("id_b"), every)
+    return _scored(index, left.join(right, ["scale", "gram", "salt"]))
+
+
+def _scored(index: DataFrame, met: DataFrame) -> DataFrame:
+    """Name and score the pairs that met (id_a, id_b), and add the equal digests without grams."""
+    id_pairs = met.where(F.col("id_a") <= F.col("id_b")).select("id_a", "id_b").distinct()
+    names = index.select(F.xxhash64("digest").alias("id"), "digest")
     named = (
         id_pairs.join(names.select(F.col("id").alias("id_a"), F.col("digest").alias("x")), "id_a")
         .join(names.select(F.col("id").alias("id_b"), F.col("digest").alias("y")), "id_b")

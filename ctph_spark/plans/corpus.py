@@ -15,7 +15,7 @@ from ctph_spark.operators import reports as R
 from ctph_spark.plans import store
 from ctph_spark.session import work_dir
 from ctph_spark.sources import sinks
-from ctph_spark.sources.tables import load
+from ctph_spark.sources.tables import declared, load
 
 TAKE_PROBES_N = 100
 
@@ -60,8 +60,8 @@ def explode_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def save_index(spark: SparkSession, tables_dir: str, target: str | None = None, mode: str = "error") -> DataFrame:
     """Store the report index at ``target`` (a fresh work folder by default) and read it back."""
     target = target or f"{work_dir(spark, 'saved-index')}/index"
-    store.write_index(I.build_index(_reports(spark, tables_dir)), target, mode=mode)
-    return store.read_index(spark, target)
+    store.save_index(I.build_index(_reports(spark, tables_dir)), target, mode=mode)
+    return sinks.read_table(spark, target)
 
 
 def take_probes(spark: SparkSession, tables_dir: str, n: int = TAKE_PROBES_N) -> DataFrame:
@@ -71,40 +71,33 @@ def take_probes(spark: SparkSession, tables_dir: str, n: int = TAKE_PROBES_N) ->
     return idx.orderBy("digest", "obs_id").limit(n)
 
 
-def index_corpus(
-    spark: SparkSession, tables_dir: str, folder: str | None = None, mode: str = "error"
-) -> DataFrame:
-    """Validate the reports, store the gram index and a quarantine of invalid digests.
+def index_corpus(spark: SparkSession, tables_dir: str, name: str | None = None, folder: str | None = None) -> DataFrame:
+    """Validate the reports and store the gram index and a quarantine of invalid digests.
 
-    Writes ``<folder>/reports`` (index by report, partitioned by block
-    size), ``<folder>/digests`` (index by distinct digest) and
-    ``<folder>/quarantine`` (obs_id, raw digest, reason). By default an
-    existing folder is refused. Returns the stored report index.
+    The index is written to ``folder`` (a new one in the shared work area by
+    default; an existing index is refused). With ``name``, it becomes the
+    index that lookups, merges and later sessions on the same catalog read by
+    that name. Returns the stored report index.
     """
-    folder = folder or work_dir(spark, "index-corpus")
-    reports = _reports(spark, tables_dir)
-    if mode == "error" and sinks.exists(spark, f"{folder}/reports"):
-        raise sinks.TargetExists(f"index already exists: {folder}/reports")
-    quarantine = quarantined_reports(reports)
-    built = store.write_corpus_index(reports, folder, mode=mode)
-    sinks.save_table(quarantine, f"{folder}/quarantine", mode=mode)
-    return built.reports(spark)
+    return _index(_reports(spark, tables_dir), name, folder)
 
 
-def quarantined_reports(reports: DataFrame) -> DataFrame:
-    """Reports whose digest is null or invalid: obs_id, the raw digest and the reason."""
-    from ctph_spark.functions import digest as D
+def index_catalog_table(spark: SparkSession, table: str, name: str | None = None, folder: str | None = None) -> DataFrame:
+    """The same for reports that lie in a table of the catalog."""
+    return _index(declared(spark.table(table), "file_hashes"), name, folder)
 
-    return (
-        I.dedupe_reports(reports.select("obs_id", "digest"))
-        .select("obs_id", "digest", D.digest_error("digest").alias("error"))
-        .where(F.col("error").isNotNull())
-    )
+
+def _index(reports: DataFrame, name: str | None, folder: str | None) -> DataFrame:
+    spark = reports.sparkSession
+    built = store.index_reports(reports, folder or work_dir(spark, "index-corpus"))
+    if name:
+        store.publish(spark, name, built)
+    return built.reports(spark)
 
 
 def clean_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One clean row per report with normalized hashes and labels and a checked digest."""
-    return R.clean_reports(_reports(spark, tables_dir))
+    """Store one clean row per report, with normalized hashes and labels and a checked digest, and read it back."""
+    return store.clean_reports(spark, tables_dir)
 
 
 def block_size_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:

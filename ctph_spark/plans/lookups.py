@@ -9,7 +9,7 @@ not turn into a hot join key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ctph_spark.functions import digest as D
@@ -86,15 +86,25 @@ def _default_digest(spark, tables_dir, digest):
     return store.most_frequent_indexed_digest(store.corpus_index(spark, tables_dir).reports(spark))
 
 
-def lookup_one_digest(spark: SparkSession, tables_dir: str, digest: str | None = None) -> DataFrame:
-    """Corpus digests similar to one digest (default: the most frequent one), with scores."""
+def lookup_one_digest(
+    spark: SparkSession, tables_dir: str, digest: str | None = None, index: str | None = None
+) -> DataFrame:
+    """Corpus digests similar to one digest (default: the most frequent one), with scores.
+
+    ``index`` names the index to read; by default the report table's own.
+    """
     d = _default_digest(spark, tables_dir, digest)
-    return L.lookup_one(spark, _corpus(spark, tables_dir), d)
+    return L.lookup_one(spark, store.corpus_digests(spark, tables_dir, index), d)
 
 
-def lookup_many_digests(spark: SparkSession, tables_dir: str, strategy: str = "postings") -> DataFrame:
-    """All similar corpus digests of every distinct valid request digest."""
-    return L.lookup_many(_corpus(spark, tables_dir), _probes(spark, tables_dir), strategy=strategy)
+def lookup_many_digests(
+    spark: SparkSession, tables_dir: str, strategy: str = "postings", index: str | None = None
+) -> DataFrame:
+    """All similar corpus digests of every distinct valid request digest.
+
+    ``index`` names the index to read; by default the report table's own.
+    """
+    return L.lookup_many(store.corpus_digests(spark, tables_dir, index), _probes(spark, tables_dir), strategy=strategy)
 
 
 def lookup_sampled_probes(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
@@ -161,18 +171,14 @@ def _text_postings(df: DataFrame, name: str) -> DataFrame:
         F.struct(bs.alias("scale"), F.array_distinct(D.text_grams(sig)).alias("g")),
         F.struct(D.double_scale(bs).alias("scale"), F.array_distinct(D.text_grams(dsig)).alias("g")),
     )
-    return (
-        df.select(F.col("digest").alias(name), F.inline(parts))
-        .where(F.col("scale").isNotNull())
-        .select(name, "scale", F.explode("g").alias("gram"))
-    )
+    return df.select(F.col("digest").alias(name), F.inline(parts)).select(name, "scale", F.explode("g").alias("gram"))
 
 
 def text_index_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lookup through string 7-grams without run collapsing: its results and its misses."""
     corpus = I.distinct_digests(load(spark, tables_dir, "file_hashes"))
     probes = I.distinct_digests(load(spark, tables_dir, "lookup_requests"))
-    pp, _ = C.broadcast_if_small(_text_postings(probes, "probe_digest"), C.BROADCAST_MAX_POSTINGS)
+    pp = _text_postings(probes, "probe_digest")
     pairs = _text_postings(corpus, "corpus_digest").join(pp, ["scale", "gram"]).select(
         "corpus_digest", "probe_digest"
     ).distinct()
@@ -250,12 +256,41 @@ def request_hit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def request_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request batch: requests, those answered, and the mean, 95th percentile and longest wait in seconds.
+
+    A request has waited until its first answer. The percentile is the
+    smallest wait that at least 95% of the answered requests do not exceed.
+    """
+    first = load(spark, tables_dir, "answer_log").groupBy("request_id").agg(F.min("answered_at").alias("answered_at"))
+    waits = _requests(spark, tables_dir).join(first, "request_id", "left").select(
+        "batch_id", (F.unix_micros("answered_at") - F.unix_micros("requested_at")).alias("micros")
+    )
+    totals = waits.groupBy("batch_id").agg(
+        F.count("*").alias("n_requests"),
+        F.count("micros").alias("n_answered"),
+        (F.avg("micros") / 1e6).alias("avg_seconds"),
+        (F.max("micros") / 1e6).alias("max_seconds"),
+    )
+    place = F.row_number().over(Window.partitionBy("batch_id").orderBy("micros"))
+    ranked = waits.where(F.col("micros").isNotNull()).withColumn("place", place)
+    p95 = (
+        ranked.join(totals.select("batch_id", "n_answered"), "batch_id")
+        .where(F.col("place") * 100 >= F.col("n_answered") * 95)
+        .groupBy("batch_id")
+        .agg((F.min("micros") / 1e6).alias("p95_seconds"))
+    )
+    return totals.join(p95, "batch_id", "left").select(
+        "batch_id", "n_requests", "n_answered", "avg_seconds", "p95_seconds", "max_seconds"
+    )
+
+
 def enrich_lookup_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request, the matching reports with file hash, feed and verdict."""
     requests = I.valid_only(_requests(spark, tables_dir).select("request_id", "digest")).withColumnRenamed(
         "digest", "probe_digest"
     )
-    reports = R.valid_reports(R.clean_reports(load(spark, tables_dir, "file_hashes"))).select(
+    reports = R.valid_reports(store.clean_reports(spark, tables_dir)).select(
         "obs_id", F.col("digest").alias("corpus_digest"), "sha256", "feed_id", "verdict"
     )
     matched = requests.join(match_set(spark, tables_dir), "probe_digest")
@@ -267,7 +302,7 @@ def enrich_lookup_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _digest_labels(spark, tables_dir) -> DataFrame:
     """(digest, label): each labelled digest's most frequent family tag over its reports."""
-    clean = R.valid_reports(R.clean_reports(load(spark, tables_dir, "file_hashes"))).where(
+    clean = R.valid_reports(store.clean_reports(spark, tables_dir)).where(
         F.col("family_tag").isNotNull()
     )
     counts = clean.groupBy("digest", "family_tag").agg(F.count("*").alias("n"))
@@ -326,7 +361,7 @@ def lookup_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
 def watchlist_hits_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per active watchlist entry and feed: matching reports, distinct files and the best score."""
     hits = lookup_watchlist(spark, tables_dir)
-    clean = R.valid_reports(R.clean_reports(load(spark, tables_dir, "file_hashes")))
+    clean = R.valid_reports(store.clean_reports(spark, tables_dir))
     # Reports reduced to (digest, feed, file) first: the hot digest becomes a few rows.
     per_file = clean.groupBy(F.col("digest").alias("corpus_digest"), "feed_id", "sha256").agg(
         F.count("*").alias("n_obs")

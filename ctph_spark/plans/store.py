@@ -1,88 +1,144 @@
 """The stored corpus index that lookups read.
 
 Indexing the corpus is a batch job; lookups then read its output instead
-of re-deriving grams from the raw reports. Two tables are stored:
+of re-deriving grams from the raw reports. One version of the index is a
+folder with three tables:
 
 * ``reports``: one row per report (obs_id, digest, block_size, grams,
-  double_grams), partitioned by block size so lookups of one digest read
-  only the partitions that can match.
+  double_grams).
 * ``digests``: the same per distinct digest, which is what candidate joins
-  read; the one very common digest appears once here. Also partitioned by
-  block size.
+  read; the one very common digest appears once here.
+* ``quarantine``: the rows that could not be indexed, with the reason.
 
-Within one session the tables are built once per input table and reused.
+Rows lie together by block size, so a lookup of one digest skips the row
+groups that cannot match.
+
+A named index is a view in the session's catalog. It shows the reports of one
+version and its property ``ctph.folder`` names the folder, so replacing the
+view publishes all tables of a new version in one step. Earlier versions stay
+as they are, and readers that have begun finish on theirs.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ctph_spark.operators import index as I
+from ctph_spark.operators import reports as R
 from ctph_spark.session import work_dir
 from ctph_spark.sources import sinks
 from ctph_spark.sources.tables import load, table_path
 
-_INDEX_SCHEMA = "obs_id bigint, digest string, block_size bigint, grams array<bigint>, double_grams array<bigint>"
-_DIGEST_SCHEMA = "digest string, block_size bigint, grams array<bigint>, double_grams array<bigint>"
+FOLDER_PROPERTY = "ctph.folder"
 
 
 @dataclass(frozen=True)
 class CorpusIndex:
-    reports_path: str
-    digests_path: str
+    """One stored version of the index."""
+
+    folder: str
 
     def reports(self, spark: SparkSession) -> DataFrame:
-        return read_index(spark, self.reports_path)
+        return sinks.read_table(spark, f"{self.folder}/reports")
 
     def digests(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(_DIGEST_SCHEMA).parquet(self.digests_path).select(*I.DIGEST_INDEX_COLUMNS)
+        return sinks.read_table(spark, f"{self.folder}/digests")
+
+    def quarantine(self, spark: SparkSession) -> DataFrame:
+        return sinks.read_table(spark, f"{self.folder}/quarantine")
+
+
+def save_index(index: DataFrame, target: str, mode: str = "error") -> str:
+    """Store index rows with equal block sizes together, in files of even size."""
+    together = index.hint("rebalance", "block_size").sortWithinPartitions("block_size", "digest")
+    return sinks.save_table(together, target, mode=mode)
+
+
+def write_version(index: DataFrame, quarantine: DataFrame, folder: str) -> CorpusIndex:
+    """Store a report index, the index of its distinct digests and what was left out, in a new folder."""
+    built = CorpusIndex(folder)
+    save_index(index, f"{folder}/reports")
+    digests = I.add_grams(built.reports(index.sparkSession).select("digest").distinct())
+    save_index(digests.select(*I.DIGEST_INDEX_COLUMNS), f"{folder}/digests")
+    sinks.save_table(quarantine, f"{folder}/quarantine")
+    return built
+
+
+def publish(spark: SparkSession, name: str, built: CorpusIndex) -> None:
+    """Make ``built`` the version that readers of the index ``name`` get from now on."""
+    folder = built.folder.replace("\\", "\\\\").replace("'", "\\'")
+    source = f"{built.folder}/reports".replace("`", "``")
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{FOLDER_PROPERTY}' = '{folder}') "
+        f"AS SELECT {', '.join(I.INDEX_COLUMNS)} FROM parquet.`{source}`"
+    )
+
+
+def named_index(spark: SparkSession, name: str) -> CorpusIndex:
+    """The published version of the index ``name``."""
+    return CorpusIndex(spark.sql(f"SHOW TBLPROPERTIES {name} ('{FOLDER_PROPERTY}')").first()["value"])
+
+
+_WRITTEN: dict[tuple, str] = {}
 
 
-def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored report index back with its exact column order and types."""
-    return spark.read.schema(_INDEX_SCHEMA).parquet(path).select(*I.INDEX_COLUMNS)
+def _state(spark: SparkSession, path: str) -> tuple:
+    """What changes when the files at ``path`` do, on any file system."""
+    fs, p, _ = sinks._fs(spark, path)
+    content = fs.getContentSummary(p)
+    changed = fs.getFileStatus(p).getModificationTime()
+    return str(fs.makeQualified(p)), content.getLength(), content.getFileCount(), changed
 
 
-def write_index(index: DataFrame, target: str, mode: str = "error") -> str:
-    """Store a report index, partitioned by block size, atomically."""
-    return sinks.save_table(index, target, mode=mode, partition_by=["block_size"])
+def _written_once(spark: SparkSession, tables_dir: str, name: str, write: Callable[[str], object]) -> str:
+    """The folder that ``write`` filled from the report table, on first use in this session or after a change."""
+    key = (spark.sparkContext.applicationId, name, *_state(spark, table_path(tables_dir, "file_hashes")))
+    if key not in _WRITTEN or not sinks.exists(spark, _WRITTEN[key]):
+        folder = work_dir(spark, name)
+        write(folder)
+        _WRITTEN[key] = folder
+    return _WRITTEN[key]
 
 
-def write_corpus_index(reports: DataFrame, folder: str, mode: str = "error") -> CorpusIndex:
-    """Build and store both index tables of a report table under ``folder``."""
-    r = write_index(I.build_index(reports), f"{folder}/reports", mode)
-    d = sinks.save_table(I.digest_index(reports), f"{folder}/digests", mode=mode, partition_by=["block_size"])
-    return CorpusIndex(r, d)
+def stored_once(spark: SparkSession, tables_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """A result over the report table, computed once for the session and read back wherever it is needed."""
+    return sinks.read_table(spark, _written_once(spark, tables_dir, name, lambda to: sinks.save_table(build(), to)))
 
 
-_BUILT: dict[tuple, CorpusIndex] = {}
+def quarantined_reports(reports: DataFrame) -> DataFrame:
+    """Reports whose digest is null or invalid: obs_id, the raw digest and the reason."""
+    from ctph_spark.functions import digest as D
+
+    return (
+        I.dedupe_reports(reports.select("obs_id", "digest"))
+        .select("obs_id", "digest", D.digest_error("digest").alias("error"))
+        .where(F.col("error").isNotNull())
+    )
 
 
-def _fingerprint(path: str) -> tuple:
-    try:
-        st = os.stat(path)
-        return (os.path.abspath(path), st.st_size, st.st_mtime_ns)
-    except OSError:
-        return (path,)
+def index_reports(reports: DataFrame, folder: str) -> CorpusIndex:
+    """Validate and index a report table and store the result in a new folder."""
+    return write_version(I.build_index(reports), quarantined_reports(reports), folder)
 
 
 def corpus_index(spark: SparkSession, tables_dir: str) -> CorpusIndex:
     """The stored index of ``tables_dir``'s report table, built on first use in this session."""
-    key = (spark.sparkContext.applicationId, _fingerprint(table_path(tables_dir, "file_hashes")))
-    built = _BUILT.get(key)
-    if built is None or not sinks.exists(spark, built.digests_path):
-        built = write_corpus_index(load(spark, tables_dir, "file_hashes"), work_dir(spark, "corpus-index"))
-        _BUILT[key] = built
-    return built
+    write = lambda folder: index_reports(load(spark, tables_dir, "file_hashes"), folder)
+    return CorpusIndex(_written_once(spark, tables_dir, "corpus-index", write))
+
+
+def corpus_digests(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
+    """Digest index (digest, block_size, grams, double_grams) of the corpus, or of the index ``name``."""
+    return (named_index(spark, name) if name else corpus_index(spark, tables_dir)).digests(spark)
 
 
-def corpus_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Digest index (digest, block_size, grams, double_grams) of the corpus, from the store."""
-    return corpus_index(spark, tables_dir).digests(spark)
+def clean_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table of clean reports."""
+    return stored_once(spark, tables_dir, "clean-reports", lambda: R.clean_reports(load(spark, tables_dir, "file_hashes")))
 
 
 def probe_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,12 +33,7 @@ def drop_folder(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def save_table(
-    df: DataFrame,
-    target: str,
-    mode: str = "error",
-    partition_by: list[str] | None = None,
-) -> str:
+def save_table(df: DataFrame, target: str, mode: str = "error") -> str:
     """Write ``df`` as a Parquet table at ``target``.
 
     mode "error" (the default) refuses an existing target and leaves it
@@ -53,11 +48,8 @@ def save_table(
         raise TargetExists(f"table already exists: {target}")
     run = uuid.uuid4().hex[:12]
     staging = f"{target.rstrip('/')}.staging-{run}"
-    writer = df.write.mode("error")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
     try:
-        writer.parquet(staging)
+        df.write.mode("error").parquet(staging)
     except Exception:
         fs, p, _ = _fs(spark, staging)
         if fs.exists(p):

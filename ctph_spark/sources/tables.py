@@ -94,6 +94,22 @@ DOCUMENTS = _schema(
     ("n_chars", LongType()),
 )
 
+ANSWER_LOG = _schema(
+    ("answer_id", LongType()),
+    ("request_id", LongType()),
+    ("answered_at", TimestampType()),
+    ("worker", StringType()),
+)
+
+RELEASE_BUILDS = _schema(
+    ("build_id", LongType()),
+    ("product", StringType()),
+    ("build_no", IntegerType()),
+    ("digest", StringType()),
+    ("added_at", TimestampType()),
+    ("withdrawn_at", TimestampType()),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "file_hashes": FILE_HASHES,
     "lookup_requests": LOOKUP_REQUESTS,
@@ -102,6 +118,8 @@ SCHEMAS: dict[str, StructType] = {
     "watchlist": WATCHLIST,
     "source_feeds": SOURCE_FEEDS,
     "documents": DOCUMENTS,
+    "answer_log": ANSWER_LOG,
+    "release_builds": RELEASE_BUILDS,
 }
 
 
@@ -129,16 +147,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read table ``name`` stored at ``path`` and project its declared columns.
+def declared(raw: DataFrame, name: str) -> DataFrame:
+    """The declared columns of table ``name``, as it was read from any source.
 
-    The stored footer schema is checked first (a metadata read, no data), so
-    a missing or retyped column fails before any job runs.
+    The schema is checked first (no data is read), so a missing or retyped
+    column fails before any job runs.
     """
-    declared = SCHEMAS[name]
-    raw = spark.read.parquet(path)
-    check_schema(raw, declared, name)
-    return raw.select(*[raw[f.name].cast(f.dataType).alias(f.name) for f in declared.fields])
+    check_schema(raw, SCHEMAS[name], name)
+    return raw.select(*[raw[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+
+
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read table ``name`` stored at ``path`` and project its declared columns."""
+    return declared(spark.read.parquet(path), name)
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -134,9 +134,7 @@ def test_sampled_hot_grams_estimate(spark, odd_dir):
     exact = {(r.scale, r.gram): r.n_digests for r in A.key_counts(index).collect()}
     n = index.count()
     share = 0.002
-    # a small target forces a sampling rate below one on this small table
-    target = 0.3 * share * n  # sampling rate 0.6, so estimates are scaled by 1/0.6
-    got = {(r.scale, r.gram): r.est_digests for r in A.approx_hot_grams(index, share=share, sample_target=target).collect()}
+    got = {(r.scale, r.gram): r.est_digests for r in A.approx_hot_grams(index, share=share, rate=0.6).collect()}
     assert any(v != round(v) for v in got.values())  # counts were scaled up, so rows were sampled
     hottest = [k for k, v in exact.items() if v >= 4 * share * n]
     assert hottest and all(k in got for k in hottest)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ctph_spark.operators import changes as X
 from ctph_spark.operators import index as I
-from ctph_spark.plans import changes, content, corpus, lookups, similarity
+from ctph_spark.plans import changes, content, corpus, lookups, similarity, store
 from ctph_spark.streaming import jobs as S
 from ctph_spark.sources.tables import load
 from tests import reference as ref
@@ -94,7 +94,7 @@ def test_snapshot_after_everything_equals_merge(spark, odd_dir):
 
 def test_index_corpus_covers_every_report_once(spark, odd_dir):
     index = corpus.index_corpus(spark, odd_dir)
-    quarantine = corpus.quarantined_reports(load(spark, odd_dir, "file_hashes"))
+    quarantine = store.quarantined_reports(load(spark, odd_dir, "file_hashes"))
     ids = [r.obs_id for r in index.select("obs_id").collect()] + [r.obs_id for r in quarantine.select("obs_id").collect()]
     assert len(ids) == len(set(ids)) == load(spark, odd_dir, "file_hashes").select("obs_id").distinct().count()
 

@@ -40,7 +40,7 @@ def test_lookup_independent_of_partitioning(spark, odd_dir, odd_truth):
     corpus = I.digest_index(load(spark, odd_dir, "file_hashes").repartition(13))
     probes = I.digest_index(load(spark, odd_dir, "lookup_requests").repartition(3)).repartition(5)
     # no broadcast: both sides are shuffled on (scale, gram)
-    assert _as_dict(L.lookup_many(corpus, probes, broadcast_max_postings=0)) == odd_truth
+    assert _as_dict(L.lookup_many(corpus, probes.repartition(3))) == odd_truth
 
 
 def test_candidate_joins_agree(spark, odd_dir):

@@ -64,13 +64,12 @@ def test_lookup_plan(spark, odd_dir):
     plan = _plan(L.lookup_many(corpus_index, probes))
     assert plan.count("ArrowEvalPython") == 1
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert "BroadcastHashJoin" in plan
-    cands = _plan(C.candidates_postings(corpus_index, probes, broadcast_max_postings=0))
-    assert "BroadcastExchange" not in cands.split("HashAggregate")[0] or "SortMergeJoin" in cands
+    hinted = C.candidates_postings(corpus_index, probes)._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" not in hinted  # the join is left to adaptive execution
 
 
 def test_single_lookup_prunes_block_sizes(spark, odd_dir):
     digests = store.corpus_index(spark, odd_dir).digests(spark)
     q = L.lookup_one(spark, digests, "48:ABCDEFGHIJ:abc")
     text = q._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [block_size" in text and "IN (48,96,24)" in text
+    assert "PushedFilters: [In(block_size, [24,48,96])" in text or "In(block_size, [48,96,24])" in text
