@@ -160,7 +160,7 @@ def by_wanted(docs: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]
 
     def chosen(value: bool):
         def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            marked = np.unpackbits(marks.value).astype(bool)
+            marked = np.unpackbits(marks.value).view(bool)
             for batch in batches:
                 yield batch.filter(pa.array(marked[_place(batch["doc_id"])] == value))
 

@@ -43,6 +43,8 @@ PERCENT = 75
 COUNTED = 1 << 20
 #: Members of a group slice, and queries that are held against it at once.
 SLICE = 500
+#: Bytes of text that a task hashes at once; its arrays take some 60 times as much.
+TEXT_BYTES = 250_000
 
 _BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
 _BYTES[65:91] = _BYTES[97:123]
@@ -159,7 +161,7 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text(batches, "text", 1_000_000):
+        for batch in by_text(batches, "text", TEXT_BYTES):
             sets = [np.unique(s) for s in shingle_hashes(batch["text"], words)]
             short = [np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -194,14 +196,14 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     spark = docs.sparkSession
 
     def tally(table: np.ndarray, batch: pa.RecordBatch) -> None:
-        for part in by_text(iter([batch]), "text", 1_000_000):
+        for part in by_text(iter([batch]), "text", TEXT_BYTES):
             tokens = np.concatenate(shingle_hashes(part["text"], words))
             table += np.bincount(tokens >> np.uint64(64 - COUNTED.bit_length() + 1), minlength=COUNTED).astype(table.dtype)
 
     counts = spark.sparkContext.broadcast(summed_table(docs.select("text"), tally, COUNTED, "uint32"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text(batches, "text", 1_000_000):
+        for batch in by_text(batches, "text", TEXT_BYTES):
             sets = [np.unique(s) for s in shingle_hashes(batch["text"], words)]
             kinds = [set_id(s) for s in sets]
             first = [first_tokens(s, counts.value, percent).view(np.int64) if len(s) else None for s in sets]
