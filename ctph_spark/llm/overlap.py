@@ -43,6 +43,8 @@ PERCENT = 75
 COUNTED = 1 << 20
 #: Members of a group slice, and queries that are held against it at once.
 SLICE = 500
+#: Tokens of a slice's members, or of its queries, that a task holds at once; one longer set is held alone.
+SLICE_TOKENS = 1_000_000
 #: Bytes of text that a task hashes at once; its arrays take some 60 times as much.
 TEXT_BYTES = 250_000
 
@@ -138,19 +140,25 @@ def _opened(percent: int):
     return opened
 
 
+def _slices() -> Column:
+    """The number of slices for a group of sets: neither many sets nor long ones may fill a task."""
+    return F.ceil(F.greatest(F.count(F.lit(1)) / SLICE, F.sum("size") / SLICE_TOKENS)).cast("int")
+
+
 def _open_slices(asked: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between queries and members with other labels. Both have (kind, label, slice)."""
-    parts = asked.groupBy("slice").agg(F.ceil(F.count(F.lit(1)) / SLICE).cast("int").alias("parts"))
+    """Links (a, b) between queries and members with other labels. Both have (kind, size, label, slice)."""
+    parts = asked.groupBy("slice").agg(_slices().alias("parts"))
     part = F.pmod(F.xxhash64("kind"), "parts").cast("int").alias("part")
-    columns = ["kind", "label", "slice"]
+    columns = ["kind", "size", "label", "slice"]
     queries = asked.join(parts, "slice").select(*columns, part, F.lit(True).alias("query"))
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     held = members.join(parts, "slice").select(*columns, every, F.lit(False).alias("query"))
     rows = stored(queries.unionByName(held), "slices")
     # slices are small and many: several go to one call
-    calls = max(1, rows.count() // (2 * SLICE))
+    work = rows.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("size"), F.lit(0)).alias("tokens")).first()
+    calls = max(1, work.rows // (2 * SLICE), work.tokens // SLICE_TOKENS)
     call = F.pmod(F.xxhash64("slice", "part"), F.lit(calls))
-    return rows.join(sets, "kind").withColumn("call", call).groupBy("call").applyInPandas(_opened(percent), "a bigint, b bigint")
+    return rows.drop("size").join(sets, "kind").withColumn("call", call).groupBy("call").applyInPandas(_opened(percent), "a bigint, b bigint")
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -235,10 +243,11 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
 
     bound = _enough(F.col("rest"), F.col("size"), F.col("leader.rest"), F.col("leader.size"), percent)
     near = matrix.where((F.col("kind") != F.col("leader.kind")) & bound)
-    near = near.groupBy("kind", F.col("leader.kind").alias("leader")).agg(F.count(F.lit(1)).alias("n"))
-    asked = near.groupBy("kind").agg(F.max(F.struct("n", "leader")).alias("best")).select("kind", F.col("best.leader").alias("slice"))
-    asked = stored(asked, "leaders")
-    leaders = asked.select(F.col("slice").alias("kind"), F.col("slice").alias("label"), "slice").distinct()
+    leader = F.struct("leader.kind", "leader.size").alias("leader")
+    near = near.groupBy("kind", "size", leader).agg(F.count(F.lit(1)).alias("n"))
+    asked = near.groupBy("kind", "size").agg(F.max(F.struct("n", "leader")).alias("best")).select("kind", "size", "best.leader")
+    asked = stored(asked.select("kind", "size", F.col("leader.kind").alias("slice"), F.col("leader.size").alias("slice_size")), "leaders")
+    leaders = asked.select(F.col("slice").alias("kind"), F.col("slice_size").alias("size"), F.col("slice").alias("label"), "slice").distinct()
     links = stored(_open_slices(asked.withColumn("label", F.col("kind")), leaders, sets, percent), "shingle-links")
 
     groups = component_labels(links).withColumnRenamed("nid", "kind")
@@ -248,8 +257,8 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     mixed_tokens = placed.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     members = placed.join(mixed_tokens.select("token"), "token")
     # documents with one leader are alike, so a query finds its candidates in few slices
-    members = members.join(asked.withColumnRenamed("slice", "family"), "kind", "left").withColumn("family", F.coalesce("family", "kind"))
-    sizes = members.groupBy("family").agg(F.ceil(F.count_distinct("kind") / SLICE).cast("int").alias("slices"))
+    members = members.join(asked.select("kind", F.col("slice").alias("family")), "kind", "left").withColumn("family", F.coalesce("family", "kind"))
+    sizes = members.select("family", "kind", "size").distinct().groupBy("family").agg(_slices().alias("slices"))
     members = members.join(sizes, "family").withColumn("slice", F.xxhash64("family", F.pmod(F.xxhash64("kind"), "slices")))
     members = stored(members.select(*columns, "label", "slice"), "token-slices")
     slices = members.groupBy("token", F.col("slice").alias("into")).agg(
@@ -257,8 +266,8 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     )
     bound = _enough(F.col("rest"), F.col("size"), F.col("most_rest"), F.col("least_size"), percent)
     crossing = members.join(slices, "token").where((F.col("label") > F.col("of")) & bound)
-    crossing = crossing.select("kind", "label", F.col("into").alias("slice")).distinct()
-    more = _open_slices(crossing, members.select("kind", "label", "slice").distinct(), sets, percent)
+    crossing = crossing.select("kind", "size", "label", F.col("into").alias("slice")).distinct()
+    more = _open_slices(crossing, members.select("kind", "size", "label", "slice").distinct(), sets, percent)
 
     labels = component_labels(stored(links.unionByName(more), "shingle-edges")).withColumnRenamed("nid", "kind")
     of = usable.select("doc_id", "kind").join(labels, "kind", "left").select("doc_id", "kind", F.coalesce("label", "kind").alias("label"))
