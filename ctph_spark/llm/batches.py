@@ -144,6 +144,20 @@ def _place(ids: pa.Array) -> np.ndarray:
     return mixed(ids.to_numpy(zero_copy_only=False).astype(np.uint64)) >> np.uint64(64 - MARKED.bit_length() + 1)
 
 
+def wanted_marks(wanted: DataFrame) -> np.ndarray:
+    """Marks, of a fixed size, for each ``doc_id`` of ``wanted``. Test ids with ``may_be_wanted``."""
+
+    def mark(table: np.ndarray, batch: pa.RecordBatch) -> None:
+        table[_place(batch["doc_id"])] = True
+
+    return np.packbits(summed_table(wanted.select("doc_id"), mark, MARKED, "bool"))
+
+
+def may_be_wanted(marks: np.ndarray, ids: pa.Array) -> np.ndarray:
+    place = _place(ids).astype(np.int64)
+    return (marks[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
+
+
 def by_wanted(docs: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``docs`` in two parts: rows that may have a ``doc_id`` of ``wanted``, and rows that surely have none.
 
@@ -151,18 +165,12 @@ def by_wanted(docs: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]
     needs to shuffle few other texts. It still has to make the choice exact:
     the marks have a fixed size. Both ``doc_id`` columns are free of nulls.
     """
-
-    def mark(table: np.ndarray, batch: pa.RecordBatch) -> None:
-        table[_place(batch["doc_id"])] = True
-
-    bits = np.packbits(summed_table(wanted.select("doc_id"), mark, MARKED, "bool"))
-    marks = docs.sparkSession.sparkContext.broadcast(bits)
+    marks = docs.sparkSession.sparkContext.broadcast(wanted_marks(wanted))
 
     def chosen(value: bool):
         def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            marked = np.unpackbits(marks.value).view(bool)
             for batch in batches:
-                yield batch.filter(pa.array(marked[_place(batch["doc_id"])] == value))
+                yield batch.filter(pa.array(may_be_wanted(marks.value, batch["doc_id"]) == value))
 
         return docs.mapInArrow(choose, docs.schema)
 

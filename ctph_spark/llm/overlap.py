@@ -25,6 +25,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctph_spark.llm.batches import by_text, by_wanted, flat_bytes, is_marked, mixed, repeated_marks, summed_table
+from ctph_spark.llm.batches import by_text, flat_bytes, is_marked, may_be_wanted, mixed, repeated_marks, summed_table, wanted_marks
 from ctph_spark.llm.common import stored, table
 from ctph_spark.operators.graph import component_labels
 
@@ -75,11 +76,18 @@ def shingle_hashes(column: pa.Array, words: int = WORDS) -> list[np.ndarray]:
     begin = np.flatnonzero(first)
     if not len(begin):
         return [np.zeros(0, np.uint64)] * len(column)
-    values = np.where(blank, np.uint64(0), _BYTES[data])[begin[0] :]
     lengths = np.diff(begin, append=len(data))
-    place = np.arange(len(values)) - np.repeat(begin - begin[0], lengths)
     power = _powers(1 << int(lengths.max()).bit_length())
-    word = mixed(np.add.reduceat(values * power[place], begin - begin[0]))
+    sums = []
+    # a long text is worked on in blocks of whole words
+    cuts = np.unique([*np.searchsorted(begin, np.arange(0, len(data), TEXT_BYTES)), len(begin)]).tolist()
+    for a, b in pairwise(cuts):
+        block = slice(begin[a], begin[b - 1] + lengths[b - 1])
+        values = np.where(blank[block], np.uint64(0), _BYTES[data[block]])
+        at = begin[a:b] - begin[a]
+        values *= power[np.arange(len(values)) - np.repeat(at, lengths[a:b])]
+        sums.append(np.add.reduceat(values, at))
+    word = mixed(np.concatenate(sums))
     ends = np.searchsorted(begin, starts)
     whole = np.zeros(max(0, len(word) - words + 1), np.uint64)
     for n in range(words):
@@ -167,9 +175,11 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     Sets travel as 32-bit hashes. Two sets of 500 gain a common token by
     chance once in 17,000 pairs, which can matter only at the very threshold.
     """
+    marks = docs.sparkSession.sparkContext.broadcast(wanted_marks(wanted))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text(batches, "text", TEXT_BYTES):
+        needed = (batch.filter(pa.array(may_be_wanted(marks.value, batch["doc_id"]))) for batch in batches)
+        for batch in by_text(needed, "text", TEXT_BYTES):
             sets = [np.unique(s) for s in shingle_hashes(batch["text"], words)]
             short = [np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -177,7 +187,7 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
                 names=["doc_id", "kind", "tokens"],
             )
 
-    texts, _ = by_wanted(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), wanted)
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     found = texts.mapInArrow(read, "doc_id bigint, kind bigint, tokens binary")
     return stored(found.join(wanted, ["doc_id", "kind"]).dropDuplicates(["doc_id", "kind"]).drop("doc_id"), "shingle-sets")
 
