@@ -1,10 +1,9 @@
 """Jobs that hash raw content (received files, shared documents) and compare it.
 
 Hashing is the only per-row Python work: a vectorized UDF over Arrow
-batches, run where the rows are scanned. Only an input with fewer
-partitions than the cluster has cores is first spread round-robin. Hashed
-digests are checkpointed once and reused by both sides of a comparison, so
-no file is hashed twice in a job.
+batches, run where the rows are scanned; ``spark.sql.files.maxPartitionBytes``
+sets how finely a scan is divided. Hashed digests are checkpointed once and
+reused by both sides of a comparison, so no file is hashed twice in a job.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from ctph_spark.operators import index as I
 from ctph_spark.operators import lookup as L
 from ctph_spark.operators.selfjoin import entity_pairs, self_pairs
 from ctph_spark.plans import store
-from ctph_spark.session import materialize, spread_for_cpu, work_dir
+from ctph_spark.session import materialize, work_dir
 from ctph_spark.sources import sinks
 from ctph_spark.sources.tables import load
 
@@ -27,7 +26,7 @@ PROBE_EVERY = 10
 
 def blob_digests(blobs: DataFrame) -> DataFrame:
     """(blob_id, digest) for every blob with content."""
-    rows = spread_for_cpu(blobs.where(F.col("content").isNotNull()).select("blob_id", "content"))
+    rows = blobs.where(F.col("content").isNotNull()).select("blob_id", "content")
     return rows.select("blob_id", hash_content("content").alias("digest"))
 
 
@@ -42,7 +41,7 @@ def hash_blob_content(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def blob_index(blobs: DataFrame) -> DataFrame:
     """Blob index rows: blob_id, lower-cased sha256, digest and its grams."""
-    rows = spread_for_cpu(blobs.where(F.col("content").isNotNull()).select("blob_id", "sha256", "content"))
+    rows = blobs.where(F.col("content").isNotNull()).select("blob_id", "sha256", "content")
     hashed = rows.select("blob_id", F.lower("sha256").alias("sha256"), hash_content("content").alias("digest"))
     return I.add_grams(hashed).select(*BLOB_INDEX_COLUMNS)
 
@@ -99,7 +98,7 @@ def blob_duplicate_content(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_digests(docs: DataFrame) -> DataFrame:
     """(doc_id, digest) of the UTF-8 text of each document (null text, null digest)."""
-    rows = spread_for_cpu(docs.select("doc_id", "text"))
+    rows = docs.select("doc_id", "text")
     return rows.select("doc_id", hash_text("text").alias("digest"))
 
 

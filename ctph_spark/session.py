@@ -64,20 +64,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def spread_for_cpu(df):
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
-
-    CPU-heavy per-row work (hashing file bytes) would otherwise run in as
-    many tasks as the input has files or row groups. Large inputs already
-    have many partitions and pass through without a shuffle.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and return it with its lineage cut.
 
