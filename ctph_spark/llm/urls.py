@@ -6,22 +6,19 @@ and a multinomial naive Bayes model scores the words of host and path. The
 model learns from addresses that name an unwanted subject outright; it then
 also knows the company those words keep.
 
-Word counts cover every page. The two models are small tables of bounded
-length, so every task can hold them.
+Word counts cover every page and every word, however rare. Both models are
+tables that addresses are joined with, so no task has to hold one.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterator
-from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctph_spark.llm.common import stored, table
+from ctph_spark.llm.common import looked_up, stored, table
 
 #: (host, path, verdict); a rule also holds for subdomains and longer paths, and the longest rule wins.
 RULES = (
@@ -62,16 +59,13 @@ def rule_columns(host: Column, path: Column, rules=RULES) -> tuple[Column, Colum
     return rule, verdict
 
 
-def word_costs(pages: DataFrame, size: int = 50_000) -> dict[str, float]:
-    """Minus log probability of the ``size`` most frequent words on all pages, and of the fixed host words."""
+def page_words(pages: DataFrame) -> DataFrame:
+    """(word, n): how often each word stands on all pages; the fixed host words count as fairly common."""
     words = F.explode(F.regexp_extract_all(F.lower("html"), F.lit(r"[a-z]{2,24}"), F.lit(0))).alias("word")
-    counts = pages.select(words).groupBy("word").count().orderBy(F.desc("count"), "word").limit(size)
-    known = {r.word: r["count"] for r in counts.collect()}
-    usual = max(1, sum(known.values()) // 10_000)
-    for word in (*UNWANTED, *HOST_WORDS):
-        known[word] = max(known.get(word, 0), usual)
-    total = sum(known.values())
-    return {w: math.log(total / c) for w, c in known.items()}
+    counts = stored(pages.select(words).groupBy("word").agg(F.count(F.lit(1)).alias("n")), "page-words")
+    usual = max(1, (counts.agg(F.sum("n")).first()[0] or 0) // 10_000)
+    fixed = pages.sparkSession.createDataFrame([(w, usual) for w in (*UNWANTED, *HOST_WORDS)], "word string, n bigint")
+    return counts.unionByName(fixed).groupBy("word").agg(F.max("n").alias("n"))
 
 
 def segment(name: str, costs: dict[str, float]) -> list[str]:
@@ -91,43 +85,64 @@ def segment(name: str, costs: dict[str, float]) -> list[str]:
     return words[::-1]
 
 
-def _tokenizer(costs: dict[str, float]):
-    """A column function from host and path to their words; numbers count as one word."""
+def split_runs(runs: DataFrame, words: DataFrame) -> DataFrame:
+    """(run, words): each distinct ``run`` of letters split into words; other runs are one word.
+
+    ``words`` has (word, n). A run meets only those words that are part of it,
+    so the number of words has no limit.
+    """
+    total = words.agg(F.sum("n")).first()[0]
+    key = F.xxhash64("run").alias("key")
+    parts = F.expr(
+        "array_distinct(flatten(transform(sequence(1, length(run) - 1), a -> "
+        f"transform(sequence(2, least({LONGEST_WORD}, length(run) - a + 1)), n -> substr(run, a, n)))))"
+    )
+    letters = runs.where(F.col("run").rlike("^[a-z]{2}"))
+    parts = stored(letters.select(key, F.explode(parts).alias("word")), "run-parts")
+    known = stored(words.join(parts.select("word").distinct(), "word"), "run-words")
+    costs = looked_up(parts, known, ["word"]).where("n IS NOT NULL")
+    costs = costs.groupBy("key").agg(F.collect_list(F.struct("word", "n")).alias("known"))
 
     @F.pandas_udf("array<string>")
-    def tokens(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        split = lru_cache(100_000)(lambda run: tuple(segment(run, costs)))
+    def split(runs: pd.Series, words: pd.Series, counts: pd.Series) -> pd.Series:
+        out = []
+        for run, ws, ns in zip(runs, words, counts, strict=True):
+            costs = {} if ws is None else {w: math.log(total / n) for w, n in zip(ws, ns, strict=True)}
+            out.append(segment(run, costs) if run.isascii() and run.isalpha() else [run])
+        return pd.Series(out, dtype=object)
+
+    return runs.select("run", key).join(costs, "key", "left").select("run", split("run", "known.word", "known.n").alias("words"))
 
-        def words(text: str, mark: str) -> list[str]:
-            found = re.findall(r"[a-z]+|[0-9]+|[^\x00-\x7f]+", text)
-            return [mark + w for run in found for w in (("0",) if run[0].isdigit() else split(run) if run.isascii() else (run,))]
 
-        for hosts, paths in parts:
-            yield pd.Series([words(h, "") + words(p.lower(), "/") for h, p in zip(hosts, paths, strict=True)], dtype=object)
+def address_words(addresses: DataFrame, words: DataFrame) -> DataFrame:
+    """(address, times, words) of the addresses that have words; those of the path start with ``/``, and numbers are one word."""
 
-    return tokens
+    def runs(text: Column, mark: str) -> Column:
+        found = F.regexp_extract_all(text, F.lit(r"[a-z]+|[0-9]+|[^\x00-\x7f]+"), F.lit(0))
+        return F.transform(found, lambda r: F.struct(F.lit(mark).alias("mark"), F.when(r.rlike("^[0-9]"), "0").otherwise(r).alias("run")))
 
+    every = F.explode(F.concat(runs(F.col("host"), ""), runs(F.lower("path"), "/"))).alias("r")
+    rows = stored(addresses.select("address", "times", every).select("address", "times", "r.*"), "url-runs")
+    splits = stored(split_runs(rows.select("run").distinct(), words), "url-splits")
+    marked = F.transform("words", lambda w: F.concat("mark", w))
+    return looked_up(rows, splits, ["run"]).groupBy("address", "times").agg(F.flatten(F.collect_list(marked)).alias("words"))
 
-def train_bayes(tokens: DataFrame, size: int = 50_000) -> tuple[float, dict[str, float]]:
-    """Log odds for "unwanted" before any word is seen, and of each of the ``size`` most frequent words.
 
-    ``tokens`` has a column ``words`` of word lists. An address counts as
-    unwanted in training when it holds one of the ``UNWANTED`` words. All
-    counts are smoothed by one.
+def train_bayes(tokens: DataFrame, pages: int) -> tuple[float, DataFrame]:
+    """Log odds for "unwanted" before any word is seen, and (word, odds) of every word.
+
+    ``tokens`` has word lists ``words`` and how many of the ``pages`` pages
+    have each. An address counts as unwanted in training when it holds one of
+    the ``UNWANTED`` words. All counts are smoothed by one.
     """
     bad = F.arrays_overlap("words", F.array(*[F.lit(m + w) for w in UNWANTED for m in ("", "/")]))
-    seen = tokens.agg(F.count_if(bad).alias("bad"), F.count_if(~bad).alias("good")).first()
-    counts = (
-        tokens.select(bad.alias("bad"), F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good"))
-        .orderBy(F.desc(F.col("bad") + F.col("good")), "word")
-        .limit(size)
-        .collect()
-    )
-    all_bad, all_good = (sum(r[k] for r in counts) + len(counts) for k in ("bad", "good"))
-    odds = {r.word: math.log((r.bad + 1) / all_bad) - math.log((r.good + 1) / all_good) for r in counts}
-    return math.log((seen.bad + 1) / (seen.good + 1)), odds
+    n_bad = tokens.where(bad).agg(F.sum("times")).first()[0] or 0
+    times = [F.sum(F.when(F.col("bad") == b, F.col("times")).otherwise(0)).alias(n) for b, n in ((True, "bad"), (False, "good"))]
+    counts = tokens.select(bad.alias("bad"), "times", F.explode("words").alias("word")).groupBy("word").agg(*times)
+    counts = stored(counts, "word-verdicts")
+    every = counts.agg(F.count(F.lit(1)).alias("n"), F.sum("bad").alias("bad"), F.sum("good").alias("good")).first()
+    share = [F.log((F.col(k) + 1) / F.lit((every[k] or 0) + max(1, every.n))) for k in ("bad", "good")]
+    return math.log((n_bad + 1) / (pages - n_bad + 1)), counts.select("word", (share[0] - share[1]).alias("odds"))
 
 
 def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
@@ -139,15 +154,19 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     """
     host, path = url_parts(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
-    words = stored(parts.withColumn("words", _tokenizer(word_costs(pages))("host", "path")), "url-words")
-    before, odds = train_bayes(words)
-
-    @F.pandas_udf("double")
-    def score(lists: pd.Series) -> pd.Series:
-        return pd.Series([before + sum(odds.get(w, 0.0) for w in ws) for ws in lists], dtype="float64")
+    parts = stored(parts.withColumn("address", F.concat("host", "path")), "url-parts")
+    addresses = parts.groupBy("address", "host", "path").agg(F.count(F.lit(1)).alias("times"))
+    tokens = stored(address_words(addresses, page_words(pages)), "url-words")
+    before, odds = train_bayes(tokens, parts.count())
+    words = stored(tokens.select("address", F.explode("words").alias("word")), "address-words")
+    # a sum of whole numbers is the same in any order
+    unit = 1 << 32
+    total = F.sum(F.round(F.col("odds") * unit).cast("bigint")) / unit
+    scores = stored(looked_up(words, odds, ["word"]).groupBy("address").agg(total.alias("words_score")), "url-scores")
+    judged = looked_up(parts, scores, ["address"]).withColumn("score", F.lit(before) + F.coalesce("words_score", F.lit(0.0)))
 
     rule, verdict = rule_columns(F.col("host"), F.col("path"), rules)
-    return words.withColumn("score", score("words")).select(
+    return judged.select(
         "page_id",
         "host",
         "path",

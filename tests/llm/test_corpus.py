@@ -183,6 +183,24 @@ def test_urls(spark):
     assert [(got[n].host, got[n].path) for n in (4, 5, 6)] == [("", "")] * 3
 
 
+def test_rare_words_of_addresses_count(spark):
+    """Made-up addresses: 60,000 with two words of their own each, and one that names an unwanted subject."""
+    own = F.translate(F.lpad(F.col("id").cast("string"), 6, "0"), "0123456789", "éèêëàâäùûü")
+    many = spark.range(60_000).select(
+        F.col("id").alias("page_id"), F.concat(F.lit("http://news.example.org/"), own, F.lit("/"), own).alias("url"), F.lit("<p>news</p>").alias("html")
+    )
+    bad = spark.createDataFrame([(-1, "http://warez.example.org/", None)], "page_id bigint, url string, html string")
+    got = urls.judge_urls(many.unionByName(bad)).where("page_id < 1").collect()
+    score = {r.page_id: r.score for r in got}
+    # of 60,001 addresses one is unwanted; "warez", "example" and "org" stand in it once each
+    n, words = 60_000, 60_004
+    all_bad, all_good = 3 + words, 5 * n + words
+    odds = lambda b, g: np.log((b + 1) / all_bad) - np.log((g + 1) / all_good)
+    before = np.log(2 / (n + 1))
+    assert score[-1] == pytest.approx(before + odds(1, 0) + 2 * odds(1, n))
+    assert score[0] == pytest.approx(before + odds(0, n) + 2 * odds(1, n) + 2 * odds(0, 2))
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs):
     now = docs
     for _, stage in corpus_pipeline.STAGES[:-1]:
