@@ -33,15 +33,17 @@ def same(left: DataFrame, right: DataFrame, names: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[n].eqNullSafe(right[n]) for n in names])
 
 
-def looked_up(rows: DataFrame, found: DataFrame, on: list[str], share: int = 1000) -> DataFrame:
+def looked_up(rows: DataFrame, found: DataFrame, on: list[str], counts: DataFrame | None = None, share: int = 1000) -> DataFrame:
     """Left join of ``rows`` with ``found``, which has one row for each value of ``on``.
 
     A first key that more than one in ``share`` rows has is joined where its
     rows are, so no task gets all of them; there are fewer than ``share`` such
-    keys. ``rows`` is read several times, so it should be stored.
+    keys. ``rows`` is read several times, so it should be stored. ``counts``
+    (key, count) saves counting the first keys anew.
     """
     least = rows.count() // share
-    common = rows.groupBy(on[0]).count().where(F.col("count") > least).orderBy(F.desc("count")).limit(share)
+    counts = rows.groupBy(on[0]).count() if counts is None else counts
+    common = counts.where(F.col("count") > least)
     often = F.coalesce(F.col(on[0]).isin([r[0] for r in common.collect()]), F.lit(False))
     near = rows.where(often).join(F.broadcast(found.where(often)), on, "left")
     return near.unionByName(rows.where(~often).join(found, on, "left"))

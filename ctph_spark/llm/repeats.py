@@ -30,12 +30,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctph_spark.llm.batches import by_text, by_wanted, flat_bytes, mixed
-from ctph_spark.llm.common import stored, table
+from ctph_spark.llm.batches import by_text, by_wanted, flat_bytes, is_marked, mixed, repeated_marks
+from ctph_spark.llm.common import looked_up, stored, table
 
 DEPTH = 200
 STRETCH = 64
-#: Slices whose suffixes are ordered in one call.
+#: Slices whose suffixes are ordered in one call; around a stretch with more of them, suffixes are counted instead.
 SLICES = 4000
 #: Stands in for a missing document id.
 NO_ID = -(1 << 63)
@@ -111,16 +111,20 @@ def _covered(begin: list[int], end: list[int]) -> list[tuple[int, int]]:
     return out
 
 
+def _suffixes(slices: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every suffix of the slices that has ``depth`` bytes: (slice, place in it, hash of these bytes)."""
+    lengths = np.array([len(s) for s in slices], np.int64)
+    (whole,) = stretch_hashes(np.frombuffer(b"".join(slices), np.uint8), [depth])
+    count = lengths - depth + 1
+    row = np.repeat(np.arange(len(slices)), count)
+    inside = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    return row, inside, whole[np.repeat(np.cumsum(lengths) - lengths, count) + inside]
+
+
 def _repeated(depth: int):
     def repeated(rows: pd.DataFrame) -> pd.DataFrame:
         """Which bytes of each slice lie in a repeated passage. ``times`` says how often the slice itself occurs."""
-        lengths = rows["slice"].map(len).to_numpy()
-        data = np.frombuffer(b"".join(rows["slice"]), np.uint8)
-        (whole,) = stretch_hashes(data, [depth])
-        count = lengths - depth + 1
-        row = np.repeat(np.arange(len(rows)), count)
-        inside = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-        digit = whole[np.repeat(np.cumsum(lengths) - lengths, count) + inside]
+        row, inside, digit = _suffixes(rows["slice"].tolist(), depth)
         distance = rows["distance"].to_numpy()[row] - inside
         gram = rows["gram"].to_numpy()[row]
         order = np.lexsort([digit, distance, gram])
@@ -141,6 +145,42 @@ def _repeated(depth: int):
     return repeated
 
 
+def _repeated_in_many(kinds: DataFrame, depth: int) -> DataFrame:
+    """As ``_repeated``, for stretches with any number of different slices around them.
+
+    No task sees all slices of a stretch. Marks of a fixed size let through
+    the suffixes that may occur twice; these are then counted.
+    """
+
+    def digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_text(batches, "slice", 1_000_000):
+            row, _, digit = _suffixes(batch["slice"].to_pylist(), depth)
+            # a slice that occurs twice repeats all its suffixes
+            often = np.minimum(batch["times"].to_numpy(), 2)[row]
+            yield pa.RecordBatch.from_arrays([pa.array([np.repeat(digit, often).view(np.int64)], pa.list_(pa.int64()))], names=["digits"])
+
+    marks = kinds.sparkSession.sparkContext.broadcast(repeated_marks(kinds.mapInArrow(digits, "digits array<bigint>")))
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_text(batches, "slice", 1_000_000):
+            row, inside, digit = _suffixes(batch["slice"].to_pylist(), depth)
+            kept = is_marked(marks.value, digit)
+            row, inside, digit = row[kept], inside[kept], digit[kept]
+            distance = batch["distance"].to_numpy()[row] - inside
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[c].take(pa.array(row)) for c in ("gram", "slice_id", "times")), *map(pa.array, (inside, distance, digit.view(np.int64)))],
+                names=["gram", "slice_id", "times", "inside", "distance", "digit"],
+            )
+
+    schema = "gram bigint, slice_id bigint, times bigint, inside bigint, distance bigint, digit bigint"
+    found = stored(kinds.mapInArrow(marked, schema), "marked-suffixes")
+    key = ["digit", "distance", "gram"]
+    twice = stored(found.groupBy(*key).agg(F.sum("times").alias("n")).where("n > 1"), "repeated-suffixes")
+    # suffixes of one slice start less than ``depth`` bytes apart, so what they cover has no gaps
+    hits = looked_up(found, twice, key).where("n > 1").groupBy("gram", "slice_id")
+    return hits.agg(F.min("inside").alias("a"), (F.max("inside") + depth).alias("b"))
+
+
 def repeated_spans(texts: DataFrame, depth: int = DEPTH, stretch: int = STRETCH) -> DataFrame:
     """(doc_id, crc, a, b): byte ranges of each text that lie in passages occurring more than once.
 
@@ -156,8 +196,8 @@ def repeated_spans(texts: DataFrame, depth: int = DEPTH, stretch: int = STRETCH)
             )
 
     first = stored(texts.mapInArrow(deal, "doc_id bigint, crc bigint, gram bigint"), "first-digit")
-    together = first.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
-    going = first.join(together, "gram").groupBy("doc_id", "crc").agg(F.collect_set("gram").alias("grams"))
+    together = stored(first.groupBy("gram").count().where("count > 1"), "common-digits")
+    going = looked_up(first, together, ["gram"], together).where("count IS NOT NULL").groupBy("doc_id", "crc").agg(F.collect_set("gram").alias("grams"))
     going = stored(going, "repeated-stretches")
 
     def travel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,11 +222,21 @@ def repeated_spans(texts: DataFrame, depth: int = DEPTH, stretch: int = STRETCH)
     near = by_wanted(texts, going)[0].join(going, ["doc_id", "crc"])
     slices = near.mapInArrow(travel, "doc_id bigint, crc bigint, at bigint, gram bigint, distance int, slice binary")
     slices = stored(slices.withColumn("slice_id", F.xxhash64("slice", "distance")), "suffix-slices")
-    kinds = slices.groupBy("gram", "slice_id").agg(
-        F.count(F.lit(1)).alias("times"), F.first("distance").alias("distance"), F.first("slice").alias("slice")
-    )
+    # so few stretches have many slices that every task can hold their list
+    many = slices.select("gram", "slice_id").distinct().groupBy("gram").count().where(F.col("count") > SLICES).select("gram")
+    many = F.broadcast(stored(many, "common-stretches"))
+
+    def kinds(some: DataFrame) -> DataFrame:
+        return some.groupBy("gram", "slice_id").agg(
+            F.count(F.lit(1)).alias("times"), F.first("distance").alias("distance"), F.first("slice").alias("slice")
+        )
+
     calls = F.pmod(F.xxhash64("gram"), F.lit(max(1, slices.count() // SLICES)))
-    spans = kinds.groupBy(calls.alias("call")).applyInPandas(_repeated(depth), "gram bigint, slice_id bigint, a bigint, b bigint")
+    few = kinds(slices.join(many, "gram", "left_anti")).groupBy(calls.alias("call"))
+    spans = few.applyInPandas(_repeated(depth), "gram bigint, slice_id bigint, a bigint, b bigint")
+    if not many.isEmpty():
+        common = stored(kinds(slices.join(many, "gram", "left_semi")), "common-slices")
+        spans = spans.unionByName(_repeated_in_many(common, depth))
     return slices.select("doc_id", "crc", "at", "gram", "slice_id").join(spans, ["gram", "slice_id"]).select(
         "doc_id", "crc", (F.col("at") + F.col("a")).alias("a"), (F.col("at") + F.col("b")).alias("b")
     )

@@ -172,6 +172,29 @@ def test_repeated_passages_match_brute_force(docs, rows):
     assert collections.Counter(map(tuple, got.collect())) == want
 
 
+def test_a_passage_in_many_texts_fills_no_call(spark, monkeypatch):
+    """A passage with other text around it each time is found, and no call gets all the slices around it."""
+    passage = prose(7, 45)[:230]
+    texts = [prose(100 + n, 40) + passage[n % 7 :] + prose(900 + n, 40) for n in range(300)] + [prose(100, 40) + passage + "x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    whole = repeats.without_repeats(docs).select("doc_id", "n_removed", "n_spans", "text").collect()
+    assert all(r.n_removed >= 220 for r in whole)
+    plain = repeats._repeated
+
+    def bounded(depth):
+        repeated = plain(depth)
+
+        def call(rows):
+            assert rows.groupby("gram").size().max() <= 20
+            return repeated(rows)
+
+        return call
+
+    monkeypatch.setattr(repeats, "_repeated", bounded)
+    monkeypatch.setattr(repeats, "SLICES", 20)
+    assert sorted(repeats.without_repeats(docs).select("doc_id", "n_removed", "n_spans", "text").collect()) == sorted(whole)
+
+
 def test_urls(spark):
     names = ["http://A.example.net/en/1", "http://b.net?x", "https://x.org/fr/", "http://bestcasino.example.org/de/1", None, "plain", "://"]
     names += ["http://news.example.org/es/2"] * 20
