@@ -20,8 +20,12 @@ from ctph_spark.llm.repeats import without_repeats
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any written language; fill in the language where it is missing."""
-    judged = add_language(docs, train_language_model(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    """Drop documents without a letter; fill in the language where it is missing.
+
+    Where no document has a language to learn from, it stays undetermined.
+    """
+    written = (F.col("lang_pred") != UNDETERMINED) | F.col("text").rlike(r"\p{L}")
+    judged = add_language(docs, train_language_model(docs)).where(written)
     return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

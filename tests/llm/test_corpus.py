@@ -233,6 +233,13 @@ def test_pipeline_stages_keep_the_columns(spark, docs):
     assert all(r.restored for r in corpus_pipeline.STAGES[-1][1](spark, now, "").collect())
 
 
+def test_documents_without_any_known_language_stay(spark):
+    texts = ["one two", "日本語", "12 !", "🙂", "", None]
+    docs = spark.createDataFrame([(n, t, None, "s1", len(t or "")) for n, t in enumerate(texts)], DOCS)
+    got = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in got) == [(0, "und"), (1, "und")]
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], DOCS)
     assert shards.assign_shards(none).count() == mixing.mix_sources(none).count() == 0
