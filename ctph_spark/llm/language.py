@@ -32,19 +32,19 @@ PASSAGE = 2000
 TOGETHER = 256
 UNDETERMINED = "und"
 
-_LETTERS = np.array([chr(c).isalpha() for c in range(1 << 16)])
+_LETTERS = np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
 def presence(passages: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Which grams each passage holds (a row of zeros and ones), and its number of letters.
 
     Case is ignored, and every character that is not a letter counts as a
-    space. Characters beyond the first 65,536 count as letters.
+    space.
     """
     folded = [p.lower() for p in passages]
     codes = np.frombuffer("".join(folded).encode("utf-32-le"), np.uint32)
     row = np.repeat(np.arange(len(folded)), [len(p) for p in folded])
-    letter = (codes >= 1 << 16) | _LETTERS[np.minimum(codes, (1 << 16) - 1)]
+    letter = _LETTERS[codes]
     gram = np.where(letter, codes, 32).astype(np.uint32)
     found = np.zeros((len(passages), PLACES), np.float32)
     flat, base, spread = found.reshape(-1), row * PLACES, np.uint32(2654435769)

@@ -109,6 +109,13 @@ def test_language_is_learned(spark):
     assert all(r.lang_pred == (r.lang if r.doc_id < 90 else "und") and 0 <= r.lang_score <= 1 for r in got)
 
 
+def test_emoji_are_no_letters():
+    model = language.LanguageModel.fit(["alo mira suena", "strk grzt pfhl"], ["soft", "hard"])
+    langs, scores = model.predict(["🙂🙃", "🙂 12", "𐐷𐐲", "🙂 alo mira"])
+    assert [lang == "und" for lang in langs] == [True, True, False, False]
+    assert scores[:2] == [0, 0] and langs[3] == "soft"
+
+
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     x = np.repeat(rng.standard_normal((30, 16)), 8, axis=0) + 0.22 * rng.standard_normal((240, 16))
