@@ -217,7 +217,7 @@ def repeated_spans(texts: DataFrame, depth: int = DEPTH, stretch: int = STRETCH)
                     pa.array(gram.view(np.int64)), pa.array((place - a).astype(np.int32)), pa.array(slices, pa.binary()),
                 ],
                 names=["doc_id", "crc", "at", "gram", "distance", "slice"],
-            )
+            )
 
     near = by_wanted(texts, going)[0].join(going, ["doc_id", "crc"])
     slices = near.mapInArrow(travel, "doc_id bigint, crc bigint, at bigint, gram bigint, distance int, slice binary")

@@ -51,12 +51,14 @@ class CachedEncoder:
 
     The tokenizer never merges across the ends of the pieces that ``SPLIT``
     finds, so the ids of a text are those of its pieces in a row. At most
-    ``room`` pieces are remembered between texts.
+    ``room`` pieces are remembered between texts. Strings of special tokens get
+    those tokens' ids, or are plain text if ``special`` is false.
     """
 
-    def __init__(self, path: str, room: int = 600_000):
+    def __init__(self, path: str, room: int = 600_000, special: bool = True):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()] if special else []
         vocabulary = self.tokenizer.get_vocab()
         self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
         self.bytes_of = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -80,10 +82,13 @@ class CachedEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian integers; a null text has none."""
-        pieces = [SPLIT.findall(text or "") for text in texts]
+        whole = {n for n, text in enumerate(texts) if text and any(s in text for s in self.special)}
+        pieces = [[] if n in whole else SPLIT.findall(text or "") for n, text in enumerate(texts)]
         new = list({p for found in pieces for p in found if p not in self.known})
         self._learn(new)
         out = [b"".join(map(self.known.__getitem__, found)) for found in pieces]
+        for n in whole:
+            out[n] = np.array(self.tokenizer.encode(texts[n], add_special_tokens=False).ids, self.dtype).tobytes()
         if len(self.known) > self.room:
             for piece in new:
                 del self.known[piece]
@@ -156,7 +161,7 @@ def pack_shard(keys: list[int], payloads: list[bytes], width: int) -> dict:
         "first_key": int(keys[0]), "last_key": int(keys[-1]), "n_ids": int(starts[-1]), "width": width,
         "ids": b"".join(payloads), "starts": starts.tobytes(), "keys": keys.tobytes(), "levels": index.levels,
         "bits": np.packbits(index.bits).tobytes(), "fingerprints": fingerprints.tobytes(), "places": places.tobytes(),
-    }
+    }
 
 
 class Shard:
