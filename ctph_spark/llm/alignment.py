@@ -98,70 +98,97 @@ class Aligner:
     def __init__(self, tokenizer: str, pieces: str):
         self.a, self.b = CachedEncoder(tokenizer, ROOM, special=False), PieceEncoder(pieces)
         back = _bytes_of_symbols()
-        bytes_a = [b""] * len(self.a.bytes_of)
+        raw_a = [b""] * len(self.a.bytes_of)
         for token, n in self.a.tokenizer.get_vocab().items():
-            bytes_a[n] = bytes(back[c] for c in token) if all(c in back for c in token) else b""
-        self.sides = [
-            (raw, dtype, np.array([len(r) for r in raw]), np.array([r[:1] == b" " for r in raw]))
-            for raw, dtype in ((bytes_a, self.a.dtype), (self.b.bytes_of, self.b.dtype))
+            raw_a[n] = bytes(back[c] for c in token) if all(c in back for c in token) else b""
+        self.raw, self.dtypes = (raw_a, self.b.bytes_of), (self.a.dtype, self.b.dtype)
+        self.length = [np.array([len(r) for r in raw]) for raw in self.raw]
+        self.spaced = [np.array([r[:1] == b" " for r in raw]) for raw in self.raw]
+        self.pair = np.dtype("<u4" if len(raw_a) * len(self.b.bytes_of) < 1 << 32 else "<u8")
+        # how an id is written inside a group's side, and at that side's end
+        self.written = [f"{i}{mark}" for raw, ends in zip(self.raw, "|;", strict=True) for mark in ("," + ends) for i in range(len(raw))]
+        self.known: dict[tuple[bytes, bytes], tuple[str, bytes] | bool] = {}
+
+    def _work_out(self, windows: list[tuple[bytes, bytes]]) -> list[tuple[str, bytes] | bool]:
+        """The groups and linked id pairs of the tokens of each window; False if its two sides' bytes differ."""
+        ids = [np.frombuffer(b"".join(side), t).astype(np.int64) for side, t in zip(zip(*windows, strict=True), self.dtypes, strict=True)]
+        joined = [b"".join(map(raw.__getitem__, side.tolist())) for raw, side in zip(self.raw, ids, strict=True)]
+        if joined[0] != joined[1]:
+            if len(windows) == 1:
+                return [False]
+            half = len(windows) // 2
+            return self._work_out(windows[:half]) + self._work_out(windows[half:])
+        ends = [np.cumsum(length[side]) for length, side in zip(self.length, ids, strict=True)]
+        # between two neighbouring token ends, whichever side they are on, lies exactly one link
+        stops = np.union1d(*ends)
+        a, b = (side[np.searchsorted(end, stops)] for side, end in zip(ids, ends, strict=True))
+        links = (a * len(self.raw[1]) + b).astype(self.pair).tobytes()
+        shared = np.intersect1d(*ends, assume_unique=True)
+        groups = [np.searchsorted(shared, end) for end in ends]
+        last = [np.isin(end, shared, assume_unique=True) for end in ends]
+        size_a, size_b = map(len, self.raw)
+        names = np.append(ids[0] + size_a * last[0], 2 * size_a + ids[1] + size_b * last[1])
+        order = np.argsort(np.append(2 * groups[0], 2 * groups[1] + 1), kind="stable")
+        words = list(map(self.written.__getitem__, names[order].tolist()))
+        # where each window ends, in tokens and in links
+        tokens = np.cumsum([len(x) // self.dtypes[0].itemsize + len(y) // self.dtypes[1].itemsize for x, y in windows])
+        of_a = np.cumsum([len(x) // self.dtypes[0].itemsize for x, _ in windows])
+        at = ((np.searchsorted(stops, ends[0][of_a - 1]) + 1) * self.pair.itemsize).tolist()
+        tokens = tokens.tolist()
+        return [
+            ("".join(words[i:j]), links[k:m])
+            for i, j, k, m in zip([0, *tokens], tokens, [0, *at], at, strict=False)
         ]
-        self.pair = np.dtype("<u4" if len(bytes_a) * len(self.b.bytes_of) < 1 << 32 else "<u8")
-        self.known: dict[tuple[bytes, bytes], tuple[str, bytes] | None] = {}
-
-    def _window(self, key: tuple[bytes, bytes]) -> tuple[str, bytes] | None:
-        """The groups and linked id pairs of the tokens of a window; None if the two sides' bytes differ."""
-        (raw_a, type_a, *_), (raw_b, type_b, *_) = self.sides
-        a, b = np.frombuffer(key[0], type_a).tolist(), np.frombuffer(key[1], type_b).tolist()
-        if b"".join(raw_a[i] for i in a) != b"".join(raw_b[i] for i in b):
-            return None
-        ends_a = np.cumsum([len(raw_a[i]) for i in a]).tolist()
-        ends_b = np.cumsum([len(raw_b[i]) for i in b]).tolist()
-        groups, links, i, j, first_a, first_b = [], [], 0, 0, 0, 0
-        while i < len(a):
-            links.append(a[i] * len(raw_b) + b[j])
-            end_a, end_b = ends_a[i], ends_b[j]
-            i, j = i + (end_a <= end_b), j + (end_b <= end_a)
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-                first_a, first_b = i, j
-        return ";".join(groups), np.array(links, self.pair).tobytes()
-
-    def _cut(self, ids_a: bytes, ids_b: bytes) -> list[tuple[bytes, bytes]] | None:
-        """The windows of a text, or None if the two sides are not equally long."""
-        ends, starts = [], []
-        for ids, (_, dtype, length, spaced) in zip((ids_a, ids_b), self.sides, strict=True):
-            ids = np.frombuffer(ids, dtype)
-            end = np.cumsum(length[ids])
-            ends.append(end)
-            starts.append((end - length[ids], spaced[ids]))
-        if ends[0][-1] != ends[1][-1]:
-            return None
-        shared = np.intersect1d(*[start[spaced] for start, spaced in starts], assume_unique=True)
-        (i, type_a), (j, type_b) = [
-            (np.append(np.searchsorted(start, shared), len(start)), side[1]) for (start, _), side in zip(starts, self.sides, strict=True)
+
+    def _windows(self, sides: list[list[bytes]]) -> tuple[list[tuple[bytes, bytes]], list[int]]:
+        """The windows of texts that both sides encode with equal lengths, and where each text's windows start."""
+        raws, starts, marked = [b"".join(side) for side in sides], [], []
+        for raw, dtype, length, spaced in zip(raws, self.dtypes, self.length, self.spaced, strict=True):
+            ids = np.frombuffer(raw, dtype)
+            size = length[ids]
+            starts.append(np.cumsum(size) - size)
+            marked.append(starts[-1][spaced[ids]])
+            total = int(size.sum())
+        cut = np.zeros(total, bool)
+        cut[marked[0]] = True
+        shared = marked[1][cut[marked[1]]]
+        cut[:] = False
+        cut[shared] = True
+        at = [
+            (np.append(np.flatnonzero(cut[start]), len(start)) * dtype.itemsize).tolist()
+            for start, dtype in zip(starts, self.dtypes, strict=True)
         ]
-        i, j = (i * type_a.itemsize).tolist(), (j * type_b.itemsize).tolist()
-        return [(ids_a[p:q], ids_b[r:s]) for p, q, r, s in zip(i, i[1:], j, j[1:], strict=False)]
+        (i, j), (raw_a, raw_b) = at, raws
+        first = np.cumsum([0, *map(len, sides[0])])
+        return [(raw_a[p:q], raw_b[r:s]) for p, q, r, s in zip(i, i[1:], j, j[1:], strict=False)], np.searchsorted(i, first).tolist()
 
     def align(self, texts: list[str | None]) -> list[tuple]:
         """(tokens of A, tokens of B, groups, distinct linked id pairs, how often each is linked) of each text."""
         spaced = [" " + text if text else "" for text in texts]
-        out, new = [], []
-        for ids_a, ids_b in zip(self.a.encode(spaced), self.b.encode(spaced), strict=True):
-            windows = self._cut(ids_a, ids_b) if ids_a and ids_b else None
-            found = []
-            for key in windows or ():
-                if key not in self.known:
-                    self.known[key] = self._window(key)
-                    new.append(key)
-                found.append(self.known[key])
-            if not found or None in found:
-                out.append((0, 0, "", b"", b""))
-                continue
-            pairs, times = np.unique(np.frombuffer(b"".join([p for _, p in found]), self.pair), return_counts=True)
-            sizes = [len(ids) // side[1].itemsize for ids, side in zip((ids_a, ids_b), self.sides, strict=True)]
-            out.append((*sizes, ";".join([g for g, _ in found]), pairs.tobytes(), times.astype("<u4").tobytes()))
-        _forget(self.known, new, lambda key: len(key[0]))
+        out: list[tuple] = [(0, 0, "", b"", b"")] * len(texts)
+        both, places = [], []
+        for place, ids in enumerate(zip(self.a.encode(spaced), self.b.encode(spaced), strict=True)):
+            if ids[0] and ids[1]:
+                a, b = (int(length[np.frombuffer(side, t)].sum()) for length, side, t in zip(self.length, ids, self.dtypes, strict=True))
+                if a == b:
+                    both.append(ids)
+                    places.append(place)
+        if not both:
+            return out
+        windows, first = self._windows(list(zip(*both, strict=True)))
+        found = list(map(self.known.get, windows))
+        missing = list({key for key, known in zip(windows, found, strict=True) if known is None})
+        if missing:
+            self.known.update(zip(missing, self._work_out(missing), strict=True))
+            found = list(map(self.known.__getitem__, windows))
+        for place, ids, start, end in zip(places, both, first, first[1:], strict=False):
+            held = found[start:end]
+            if False not in held:
+                pairs, times = np.unique(np.frombuffer(b"".join([p for _, p in held]), self.pair), return_counts=True)
+                n_a, n_b = (len(side) // t.itemsize for side, t in zip(ids, self.dtypes, strict=True))
+                groups = "".join([g for g, _ in held])[:-1]
+                out[place] = (n_a, n_b, groups, pairs.tobytes(), times.astype("<u4").tobytes())
+        _forget(self.known, missing, lambda key: len(key[0]))
         return out
 
 
