@@ -18,7 +18,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ctph_spark.llm.batches import by_text
@@ -348,10 +348,17 @@ def find_personal_data(docs: DataFrame, examples: list[str] | None = None) -> Da
     return kept.mapInArrow(find, schema)
 
 
-def personal_data_in_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For every document, how much personal data of each kind the plain patterns find, and where all of it stands."""
-    found = find_personal_data(table(spark, sf_dir, "documents").select("doc_id", "text")).drop("text")
+def span_digests(found: DataFrame) -> DataFrame:
+    """From ``doc_id`` and ``personal``: counts and a hash of the plain spans, and all spans written as kind:start:end."""
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     plain = F.filter("personal", lambda s: s["plain"])
-    counts = [F.size(F.filter(plain, lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(written(plain), 256).alias("base_sha256"), written("personal").alias("spans"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS), F.sha2(written(plain), 256).alias("base_sha256"), written("personal").alias("spans"))
+
+
+def personal_data_in_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, how much personal data of each kind the plain patterns find, and where all of it stands."""
+    return span_digests(find_personal_data(table(spark, sf_dir, "documents").select("doc_id", "text")))

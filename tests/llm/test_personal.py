@@ -1,5 +1,6 @@
 """Personal data against the patterns as they are written, and the tagger on sentences it has not seen. All of it is made up."""
 
+import hashlib
 import random
 import re
 
@@ -63,3 +64,16 @@ def test_tables_keep_their_rows_and_columns(spark):
     assert got.columns == docs.columns and personal.find_personal_data(docs.limit(0)).count() == 0
     spans = [("email", 0, 6, True), ("ip", 7, 14, True)]
     assert sorted([r.doc_id or 0, [tuple(s) for s in r.personal]] for r in got.collect()) == [[0, spans], [1, []], [1, []], [2, spans], [2, spans]]
+
+
+def test_digests_of_documents(spark, sf_mid):
+    """Every document of the small corpus against the patterns as they are written."""
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf_mid}/documents.parquet").select("doc_id", "text").collect()}
+    got = personal.personal_data_in_documents(spark, sf_mid).collect()
+    assert len(got) == len(texts) and sum(r.n_email + r.n_ip + r.n_card + r.n_phone for r in got) > 20
+    for r in got:
+        spans = plain(texts[r.doc_id])
+        written = ",".join(f"{k}:{a}:{b}" for k, a, b in spans)
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s[0] == k for s in spans) for k in PATTERNS]
+        assert r.base_sha256 == hashlib.sha256(written.encode()).hexdigest()
+        assert set(filter(None, written.split(","))) <= set(r.spans.split(","))
