@@ -76,6 +76,8 @@ def test_knapsack_finds_the_nearest_sum():
 
 def test_token_shards_round_trip(spark, docs, rows):
     path, file = work_dir(spark, "test-shards"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    special = [(50, "a  <|endoftext|> b", None, None, 0), (51, "<|endoftext|>", None, None, 0)]
+    rows, docs = rows + special, docs.unionByName(spark.createDataFrame(special, DOCS))
     tokens.write_token_shards(docs, path, file, shard_ids=500)
     plain = Tokenizer.from_file(file)
     want = [(d, [*plain.encode(t or "", add_special_tokens=False).ids, 0]) for d, t, *_ in rows]
@@ -146,6 +148,14 @@ def test_nearest_codes_match_brute_force(spark):
         assert sorted(got[q]) == sorted((((code ^ c) & 2**64 - 1).bit_count(), n) for n, c in rows if n != q)[:5]
 
 
+def test_codes_use_every_component(spark):
+    x = np.random.default_rng(6).standard_normal((3, 200))
+    x[1], x[2, :100] = x[0], x[0, :100]
+    rows = spark.createDataFrame([(v.tolist(),) for v in x], "v array<double>")
+    a, b, c = (r.c for r in rows.select(codes.sign_code("v").alias("c")).collect())
+    assert a == b != c
+
+
 def test_similar_documents_match_brute_force(docs, rows):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
