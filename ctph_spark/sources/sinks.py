@@ -2,7 +2,9 @@
 
 A table is a folder of Parquet files. It is written to a staging folder
 beside the target and moved into place by one folder rename once every task
-has committed, so a failed write leaves the target as it was.
+has committed, so a failed write leaves the target as it was. The staging
+folder's name starts with an underscore: should the job die before the rename,
+readers of the folder around it skip what was left there.
 """
 
 from __future__ import annotations
@@ -47,7 +49,8 @@ def save_table(df: DataFrame, target: str, mode: str = "error") -> str:
     if mode == "error" and exists(spark, target):
         raise TargetExists(f"table already exists: {target}")
     run = uuid.uuid4().hex[:12]
-    staging = f"{target.rstrip('/')}.staging-{run}"
+    parent, _, _ = target.rstrip("/").rpartition("/")
+    staging = f"{parent}/_staging-{run}" if parent else f"_staging-{run}"
     try:
         df.write.mode("error").parquet(staging)
     except Exception:
