@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,23 +17,26 @@ def greedy_coverage(catches: DataFrame, weights: DataFrame, k: int) -> list[tupl
     stops early when everything is caught.
 
     A choice changes the sums only of candidates that share an item with it, so
-    each round subtracts those and never adds up the whole table again.
+    each round subtracts those and never adds up the whole table again. Sums are
+    kept in memory, and every tenth round in the shared checkpoint folder.
     """
     rows = materialize(catches.join(weights, "item"))
     sums = materialize(rows.groupBy("candidate").agg(F.sum("weight").alias("total")))
-    caught, chosen = None, []
+    chosen: list[tuple[int, int]] = []
+    held: list[DataFrame] = []
     while len(chosen) < k:
         best = sums.orderBy(F.desc("total"), "candidate").first()
         if best is None or best.total == 0:
             break
+        before = [c for c, _ in chosen]
         chosen.append((best.candidate, best.total))
         new = rows.where(F.col("candidate") == best.candidate).select("item")
-        if caught is not None:
-            new = new.join(caught, "item", "left_anti")
-        new = materialize(new)
-        caught = new if caught is None else caught.unionByName(new)
+        if before:
+            new = new.join(rows.where(F.col("candidate").isin(before)).select("item"), "item", "left_anti")
         lost = rows.join(new, "item", "left_semi").groupBy("candidate").agg(F.sum("weight").alias("lost"))
-        sums = materialize(
-            sums.join(lost, "candidate", "left").select("candidate", (F.col("total") - F.coalesce("lost", F.lit(0))).alias("total"))
-        )
+        left = sums.join(lost, "candidate", "left").select("candidate", (F.col("total") - F.coalesce("lost", F.lit(0))).alias("total"))
+        sums = materialize(left) if len(chosen) % 10 == 0 else left.persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(sums)
+    for kept in held:
+        kept.unpersist()
     return chosen
