@@ -29,12 +29,21 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for each id and text, since ids can be missing or shared by different texts."""
+    return docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    """The same documents with their keys as ids, for operators that go by id."""
+    return docs.drop("doc_id").withColumnRenamed("_key", "doc_id")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates, once; keep all without an id."""
-    groups = similar_documents(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id IS NULL"))
+    """Keep one document of each group of near-duplicates, once."""
+    groups = similar_documents(_by_key(_keyed(docs)))
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_key")).distinct()
+    return _keyed(docs).join(first, "_key", "left_semi").dropDuplicates(["_key", "doc_id"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,10 +53,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the mix of sources asks for: not at all, once or twice."""
-    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
-    taken = docs.join(copies, docs.doc_id.eqNullSafe(copies.doc_id)).where("copies > 0")
-    times = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_time")
-    return taken.select(*[docs[c] for c in docs.columns], times).drop("_time")
+    copies = mix_sources(_by_key(_keyed(docs))).groupBy(F.col("doc_id").alias("_key")).agg(F.max("copies").cast("int").alias("_copies"))
+    times = F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_time")
+    return _keyed(docs).join(copies, "_key").where("_copies > 0").select(*docs.columns, times).drop("_time")
 
 
 def segment(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -250,6 +250,15 @@ def test_pipeline_stages_keep_the_columns(spark, docs):
     assert all(r.restored for r in corpus_pipeline.STAGES[-1][1](spark, now, "").collect())
 
 
+def test_texts_that_share_an_id_or_have_none_stay(spark):
+    texts = [(1, prose(1, 60)), (1, prose(2, 60)), (None, prose(3, 60)), (None, prose(4, 60)), (2, prose(4, 60)), (1, prose(1, 60))]
+    docs = spark.createDataFrame([(n, t, None, "s1", len(t)) for n, t in texts], DOCS)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r.text for r in kept.collect()) == sorted({t for _, t in texts})
+    taken = corpus_pipeline.mix_by_source(spark, docs.limit(4), "").groupBy("text").count().collect()
+    assert all(1 <= r["count"] <= 2 for r in taken) and 5 <= sum(r["count"] for r in taken) <= 7
+
+
 def test_documents_without_any_known_language_stay(spark):
     texts = ["one two", "日本語", "12 !", "🙂", "", None]
     docs = spark.createDataFrame([(n, t, None, "s1", len(t or "")) for n, t in enumerate(texts)], DOCS)
