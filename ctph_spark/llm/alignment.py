@@ -13,6 +13,7 @@ pair linked is counted over the whole corpus.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections.abc import Iterator
@@ -35,7 +36,7 @@ ROOM = 200_000
 LONG = 200
 #: Id pairs whose counts every task gets; the counts of all others are joined.
 COMMON = 1 << 19
-ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, groups string, pairs binary, times binary"
+ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups string, pairs binary, times binary"
 
 
 def _forget(known: dict, new: list, length) -> None:
@@ -198,12 +199,13 @@ def aligner(tokenizer: str, pieces: str) -> Aligner:
     return Aligner(tokenizer, pieces)
 
 
-def align_texts(docs: DataFrame, tokenizer: str, pieces: str) -> DataFrame:
-    """(doc_id, n_a, n_b, groups, pairs, times) for every row of ``docs``.
+def align_texts(docs: DataFrame, tokenizer: str, pieces: str, hashed: bool = False) -> DataFrame:
+    """(doc_id, n_a, n_b, n_groups, groups, pairs, times) for every row of ``docs``.
 
     ``tokenizer`` (A) is a byte-level BPE file and ``pieces`` (B) a
     SentencePiece model; both encode a space and the whole text, and strings of
-    special tokens are plain text. ``groups`` reads ``a1,a2|b1;a3|b2,b3``.
+    special tokens are plain text. ``groups`` reads ``a1,a2|b1;a3|b2,b3``, or is the SHA-256 of that
+    if ``hashed``, which saves moving several times the text.
     ``pairs`` packs each distinct linked pair as ``a * size of B + b`` and
     ``times`` how often it is linked. Null and empty texts, and texts that one
     of the two does not give back byte by byte, have no tokens.
@@ -211,11 +213,15 @@ def align_texts(docs: DataFrame, tokenizer: str, pieces: str) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = aligner(tokenizer, pieces)
-        kinds = [pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.binary()]
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.binary()]
         for batch in by_text(batches, "text", 1_000_000):
-            columns = zip(*both.align(batch["text"].to_pylist()), strict=True)
+            n_a, n_b, groups, *links = zip(*both.align(batch["text"].to_pylist()), strict=True)
+            n_groups = [g.count(";") + 1 if g else 0 for g in groups]
+            if hashed:
+                groups = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
+            columns = [n_a, n_b, n_groups, groups, *links]
             arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *arrays], names=["doc_id", "n_a", "n_b", "groups", "pairs", "times"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *arrays], names=["doc_id", "n_a", "n_b", "n_groups", "groups", "pairs", "times"])
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(align, ALIGNED)
 
@@ -317,15 +323,11 @@ def alignment_digests(docs: DataFrame, tokenizer: str, pieces: str) -> DataFrame
     """Counts of tokens, groups and links of each row of ``docs``, a hash of its groups, and corpus-wide pair counts."""
     spark, both = docs.sparkSession, aligner(tokenizer, pieces)
     path = work_dir(spark, "aligned")
-    aligned = align_texts(docs, tokenizer, pieces).select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", "pairs", "times",
-        F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
-        F.when(F.col("n_a") > 0, F.length("groups") - F.length(F.translate("groups", ";", "")) + 1).otherwise(0).alias("n_groups"),
-    )
+    aligned = align_texts(docs, tokenizer, pieces, hashed=True).withColumn("row", F.monotonically_increasing_id())
     aligned.write.option("compression", "zstd").parquet(path)
     aligned = spark.read.schema(aligned.schema).parquet(path)
     counts = stored(count_pairs(aligned, len(both.b.bytes_of), both.pair), "best-pairs")
     return aligned.join(with_corpus_counts(aligned, counts, both.pair), "row").select(
-        "doc_id", "n_a", "n_b", F.col("n_groups").cast("bigint").alias("n_groups"),
-        (F.col("n_a") + F.col("n_b") - F.col("n_groups")).alias("n_links"), "n_best", "count_sum", "groups_sha256",
+        "doc_id", "n_a", "n_b", "n_groups", (F.col("n_a") + F.col("n_b") - F.col("n_groups")).alias("n_links"),
+        "n_best", "count_sum", F.col("groups").alias("groups_sha256"),
     )
