@@ -47,6 +47,40 @@ def valid_reports(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("digest").isNotNull())
 
 
+def digest_labels(clean: DataFrame) -> DataFrame:
+    """(digest, label): the most frequent family tag over each digest's reports, ties to the smallest; untagged ones left out."""
+    tagged = valid_reports(clean).where(F.col("family_tag").isNotNull())
+    counts = tagged.groupBy("digest", "family_tag").agg(F.count("*").alias("n"))
+    best = counts.groupBy("digest").agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("family_tag").alias("t"))).alias("b"))
+    return best.select("digest", F.col("b.t").alias("label"))
+
+
+def repaired_digests(reports: DataFrame) -> DataFrame:
+    """A digest for every report that came without a valid one: obs_id, digest, repaired_digest and its source.
+
+    ``path``: the command-line tool appends a comma and the file's path, so
+    what stands before the first comma is tried first. ``same_file``: else the
+    valid digest that most reports of the same sha256 carry, ties to the
+    smallest. ``none``: nothing tells the digest, and it stays null.
+    """
+    rows = dedupe_reports(reports).select("obs_id", norm_text("sha256").alias("sha256"), "digest")
+    before = F.substring_index("digest", ",", 1)
+    bad = rows.where(D.digest_error("digest").isNotNull()).withColumn(
+        "cut", F.when(D.digest_error(before).isNull(), D.trim_digest(before))
+    )
+    asked = bad.where(F.col("cut").isNull() & F.col("sha256").isNotNull()).select("sha256").distinct()
+    valid = rows.where(D.digest_error("digest").isNull()).select("sha256", D.trim_digest("digest").alias("known"))
+    counts = valid.join(asked, "sha256", "left_semi").groupBy("sha256", "known").agg(F.count("*").alias("n"))
+    best = counts.groupBy("sha256").agg(F.min(F.struct((-F.col("n")).alias("neg"), "known")).alias("b"))
+    found = bad.join(best, "sha256", "left").withColumn("known", F.col("b.known"))
+    return found.select(
+        "obs_id",
+        "digest",
+        F.coalesce("cut", "known").alias("repaired_digest"),
+        F.when(F.col("cut").isNotNull(), "path").when(F.col("known").isNotNull(), "same_file").otherwise("none").alias("source"),
+    )
+
+
 def block_size_histogram(reports: DataFrame) -> DataFrame:
     """Reports per block size of a valid digest and their share of all valid reports."""
     bs, _, _ = D.parsed_parts("digest")

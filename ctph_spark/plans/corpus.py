@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ctph_spark.functions import digest as D
 from ctph_spark.operators import approx as A
 from ctph_spark.operators import index as I
 from ctph_spark.operators import reports as R
@@ -95,6 +96,28 @@ def _index(reports: DataFrame, name: str | None, folder: str | None) -> DataFram
     return built.reports(spark)
 
 
+def repair_quarantined_digests(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
+    """Find digests for quarantined reports and index them, so that lookups find these files too.
+
+    Stores the next version of the index ``name`` (or of the session's index,
+    which stays as it is) with the repaired reports; those that nothing tells
+    a digest for stay in its quarantine with the reason. Reports that the
+    index holds already keep their row. Repair an index before merging
+    corrections into it, since a merge may have deleted a report on purpose.
+    """
+    current = store.named_index(spark, name) if name else store.corpus_index(spark, tables_dir)
+    folder = work_dir(spark, "repaired-index")
+    repairs = sinks.read_table(spark, sinks.save_table(R.repaired_digests(_reports(spark, tables_dir)), f"{folder}/repairs"))
+    held = current.reports(spark).select(*I.INDEX_COLUMNS)
+    found = repairs.where(F.col("repaired_digest").isNotNull()).select("obs_id", F.col("repaired_digest").alias("digest"))
+    fresh = I.add_grams(found.join(held.select("obs_id"), "obs_id", "left_anti")).select(*I.INDEX_COLUMNS)
+    rest = repairs.where(F.col("repaired_digest").isNull()).select("obs_id", "digest", D.digest_error("digest").alias("error"))
+    built = store.write_version(held.unionByName(fresh), rest, folder)
+    if name:
+        store.publish(spark, name, built)
+    return repairs
+
+
 def clean_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store one clean row per report, with normalized hashes and labels and a checked digest, and read it back."""
     return store.clean_reports(spark, tables_dir)

@@ -9,6 +9,8 @@ not turn into a hot join key.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,10 +22,12 @@ from ctph_spark.operators import reports as R
 from ctph_spark.operators.topk import top_k_per_group
 from ctph_spark.plans import store
 from ctph_spark.plans.corpus import take_probes
+from ctph_spark.session import materialize
 from ctph_spark.sources.tables import load
 
 TOP_K = 10
 KNN_NEIGHBOURS = 5
+BACKTEST_AT = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 MIN_TRUST = 4
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 17
@@ -302,20 +306,12 @@ def enrich_lookup_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _digest_labels(spark, tables_dir) -> DataFrame:
     """(digest, label): each labelled digest's most frequent family tag over its reports."""
-    clean = R.valid_reports(store.clean_reports(spark, tables_dir)).where(
-        F.col("family_tag").isNotNull()
-    )
-    counts = clean.groupBy("digest", "family_tag").agg(F.count("*").alias("n"))
-    best = counts.groupBy("digest").agg(
-        F.min(F.struct((-F.col("n")).alias("neg"), F.col("family_tag").alias("t"))).alias("b")
-    )
-    return best.select("digest", F.col("b.t").alias("label"))
+    return R.digest_labels(store.clean_reports(spark, tables_dir))
 
 
-def family_attribution_knn(spark: SparkSession, tables_dir: str, k: int = KNN_NEIGHBOURS) -> DataFrame:
-    """Predict each request digest's family from its ``k`` most similar labelled corpus digests."""
-    labels = _digest_labels(spark, tables_dir).withColumnRenamed("digest", "corpus_digest")
-    neighbours = match_set(spark, tables_dir).join(labels, "corpus_digest")
+def _attributed(matches: DataFrame, labels: DataFrame, k: int) -> DataFrame:
+    """The family with the largest sum of scores among each probe's ``k`` most similar labelled digests."""
+    neighbours = matches.join(labels.withColumnRenamed("digest", "corpus_digest"), "corpus_digest")
     kept = top_k_per_group(neighbours, ["probe_digest"], [F.desc("score"), F.asc("corpus_digest")], k, "corpus_digest")
     votes = kept.groupBy("probe_digest", "label").agg(F.sum("score").alias("support"), F.count("*").alias("n"))
     best = votes.groupBy("probe_digest").agg(
@@ -330,6 +326,45 @@ def family_attribution_knn(spark: SparkSession, tables_dir: str, k: int = KNN_NE
     )
 
 
+def family_attribution_knn(spark: SparkSession, tables_dir: str, k: int = KNN_NEIGHBOURS) -> DataFrame:
+    """Predict each request digest's family from its ``k`` most similar labelled corpus digests."""
+    return _attributed(match_set(spark, tables_dir), _digest_labels(spark, tables_dir), k)
+
+
+def family_attribution_backtest(
+    spark: SparkSession, tables_dir: str, at: dt.datetime = BACKTEST_AT, k: int = KNN_NEIGHBOURS
+) -> DataFrame:
+    """How often attribution would have named the right family for digests that arrived from ``at`` on.
+
+    Only reports ingested before ``at`` serve as evidence, so later ones never
+    change a prediction. One row per family that is the label or the
+    prediction of such a digest, with precision and recall (null where there
+    is nothing to divide by).
+    """
+    clean = R.valid_reports(store.clean_reports(spark, tables_dir))
+    earlier = clean.where(F.col("ingested_at") < F.lit(at))
+    known = materialize(R.digest_labels(earlier))
+    arrived = materialize(R.digest_labels(clean).join(earlier.select("digest"), "digest", "left_anti"))
+    corpus = _corpus(spark, tables_dir)
+    matches = L.lookup_many(corpus.join(known, "digest", "left_semi"), corpus.join(arrived, "digest", "left_semi"))
+    predicted = _attributed(matches, known, k).select(F.col("probe_digest").alias("digest"), F.col("family_tag").alias("predicted"))
+    counts = arrived.join(predicted, "digest", "left").groupBy("label", "predicted").agg(F.count("*").alias("n"))
+    zero, n = F.lit(0).cast("bigint"), F.col("n")
+    right = F.when(F.col("label") == F.col("predicted"), n).otherwise(zero)
+    sides = F.array(
+        F.struct(F.col("label").alias("family_tag"), n.alias("test"), zero.alias("told"), right.alias("right")),
+        F.struct(F.col("predicted").alias("family_tag"), zero.alias("test"), n.alias("told"), zero.alias("right")),
+    )
+    totals = counts.select(F.inline(sides)).where(F.col("family_tag").isNotNull()).groupBy("family_tag").agg(
+        F.sum("test").alias("n_test"), F.sum("told").alias("n_predicted"), F.sum("right").alias("n_correct")
+    )
+    return totals.select(
+        "*",
+        F.try_divide("n_correct", "n_predicted").alias("precision"),
+        F.try_divide("n_correct", "n_test").alias("recall"),
+    )
+
+
 def sample_corpus_probes(
     spark: SparkSession, tables_dir: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
 ) -> DataFrame:

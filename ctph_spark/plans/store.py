@@ -13,10 +13,11 @@ folder with three tables:
 Rows lie together by block size, so a lookup of one digest skips the row
 groups that cannot match.
 
-A named index is a view in the session's catalog. It shows the reports of one
-version and its property ``ctph.folder`` names the folder, so replacing the
-view publishes all tables of a new version in one step. Earlier versions stay
-as they are, and readers that have begun finish on theirs.
+A named index is a table in the catalog. It holds the reports of one version,
+and the other two tables lie beside them, so pointing the table to another
+folder publishes all tables of a new version in one step. Earlier versions stay
+as they are, and readers that have begun finish on theirs. Another session that
+has read the table by name sees the new version after ``REFRESH TABLE``.
 """
 
 from __future__ import annotations
@@ -33,8 +34,6 @@ from ctph_spark.session import work_dir
 from ctph_spark.sources import sinks
 from ctph_spark.sources.tables import load, table_path
 
-FOLDER_PROPERTY = "ctph.folder"
-
 
 @dataclass(frozen=True)
 class CorpusIndex:
@@ -68,19 +67,28 @@ def write_version(index: DataFrame, quarantine: DataFrame, folder: str) -> Corpu
     return built
 
 
+def publish_table(spark: SparkSession, name: str, folder: str) -> None:
+    """Make the Parquet files in ``folder`` the content of the catalog table ``name``."""
+    if spark.catalog.tableExists(name):
+        text = folder.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{text}'")
+    else:
+        spark.catalog.createTable(name, path=folder, source="parquet")
+
+
+def table_folder(spark: SparkSession, name: str) -> str:
+    """Where the files of the catalog table ``name`` lie now."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+
+
 def publish(spark: SparkSession, name: str, built: CorpusIndex) -> None:
     """Make ``built`` the version that readers of the index ``name`` get from now on."""
-    folder = built.folder.replace("\\", "\\\\").replace("'", "\\'")
-    source = f"{built.folder}/reports".replace("`", "``")
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{FOLDER_PROPERTY}' = '{folder}') "
-        f"AS SELECT {', '.join(I.INDEX_COLUMNS)} FROM parquet.`{source}`"
-    )
+    publish_table(spark, name, f"{built.folder}/reports")
 
 
 def named_index(spark: SparkSession, name: str) -> CorpusIndex:
     """The published version of the index ``name``."""
-    return CorpusIndex(spark.sql(f"SHOW TBLPROPERTIES {name} ('{FOLDER_PROPERTY}')").first()["value"])
+    return CorpusIndex(table_folder(spark, name).rpartition("/")[0])
 
 
 _WRITTEN: dict[tuple, str] = {}

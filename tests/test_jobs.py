@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ctph_spark.operators import changes as X
 from ctph_spark.operators import index as I
-from ctph_spark.plans import changes, content, corpus, lookups, similarity, store
+from ctph_spark.plans import changes, clusters, content, corpus, lookups, similarity, store
 from ctph_spark.streaming import jobs as S
 from ctph_spark.sources.tables import load
 from tests import reference as ref
@@ -49,7 +49,7 @@ def test_document_similarity_pairs_cover_identical_texts(spark, sf_small):
 
 def test_incremental_clusters_equal_full(spark, sf_small):
     full = {r.digest: (r.cluster_id, r.cluster_size) for r in similarity.cluster_similar_digests(spark, sf_small).collect()}
-    inc = {r.digest: (r.cluster_id, r.cluster_size) for r in similarity.incremental_clustering(spark, sf_small).collect()}
+    inc = {r.digest: (r.cluster_id, r.cluster_size) for r in clusters.incremental_clustering(spark, sf_small).collect()}
     assert inc == full
 
 
