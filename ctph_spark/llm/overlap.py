@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctph_spark.llm.batches import by_text, flat_bytes, is_marked, may_be_wanted, mixed, repeated_marks, summed_table, wanted_marks
+from ctph_spark.llm.batches import by_text, flat_bytes, may_be_wanted, mixed, summed_table, wanted_marks
 from ctph_spark.llm.common import stored, table
 from ctph_spark.operators.graph import component_labels
 
@@ -46,6 +46,8 @@ COUNTED = 1 << 20
 SLICE = 500
 #: Tokens of a slice's members, or of its queries, that a task holds at once; one longer set is held alone.
 SLICE_TOKENS = 1_000_000
+#: First tokens that a task sorts at once.
+RANGE_TOKENS = 500_000
 #: Bytes of text that a task hashes at once; its arrays take some 60 times as much.
 TEXT_BYTES = 250_000
 
@@ -169,6 +171,95 @@ def _open_slices(asked: DataFrame, members: DataFrame, sets: DataFrame, percent:
     return rows.drop("size").join(sets, "kind").withColumn("call", call).groupBy("call").applyInPandas(_opened(percent), "a bigint, b bigint")
 
 
+#: A first token of a set, and how many tokens of the set are left from there.
+_ENTRY = np.dtype([("token", "<i8"), ("kind", "<i8"), ("size", "<i4"), ("rest", "<i4")])
+
+
+def _to_blob(entries: np.ndarray) -> bytes:
+    """Entries with equal bytes side by side, which compress well: sorted tokens and sizes have much in common."""
+    return entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T.tobytes()
+
+
+def _from_blob(blob: pa.Scalar) -> np.ndarray:
+    columns = np.frombuffer(blob.as_buffer(), np.uint8).reshape(_ENTRY.itemsize, -1)
+    return np.ascontiguousarray(columns.T).view(_ENTRY)[:, 0]
+
+
+def _of_several_sets(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct entries by token, and which of them have a token that several sets have."""
+    entries = entries[np.lexsort([entries["kind"], entries["token"]])]
+    same = entries["token"][1:] == entries["token"][:-1]
+    new = np.append(True, ~same | (entries["kind"][1:] != entries["kind"][:-1]))
+    entries = entries[new]
+    same = np.concatenate([[False], entries["token"][1:] == entries["token"][:-1], [False]])
+    return entries, same[1:] | same[:-1]
+
+
+def shared_tokens(sets: DataFrame) -> DataFrame:
+    """(token, kind, size, rest): the first tokens that several different sets have.
+
+    ``sets`` has (kind, n_shingles, first). Tasks pack their tokens by range
+    of value, 24 bytes each. Of a token that several sets of one task have,
+    two go to its range, to tell the other tasks; the rest are known to be
+    shared and need not meet there. So a range stays small, however common
+    one token is.
+    """
+    total = sets.agg(F.coalesce(F.sum("n_shingles"), F.lit(0)).alias("n")).first().n
+    bits = max(6, (total // (4 * RANGE_TOKENS)).bit_length())
+
+    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
+        entries, shared = _of_several_sets(np.concatenate(held))
+        later = np.append(False, entries["token"][1:] == entries["token"][:-1])
+        third = later & np.append(False, later[:-1])
+        parts = (entries["token"] >> (64 - bits)).astype(np.int32) + (1 << bits - 1)
+        told = entries[~third]
+        cuts = np.searchsorted(parts[~third], np.arange((1 << bits) + 1))
+        used = np.flatnonzero(np.diff(cuts))
+        blobs = [_to_blob(told[cuts[n] : cuts[n + 1]]) for n in used]
+        known = entries[shared & third]
+        if len(known):
+            used, blobs = np.append(used, -1 - int(known["kind"][0] & 0xFFFF)), [*blobs, _to_blob(known)]
+        return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(blobs, pa.binary())], names=["part", "blob"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for batch in batches:
+            first = batch["first"]
+            lengths = np.diff(first.offsets.to_numpy())
+            sizes = batch["n_shingles"].to_numpy()
+            entries = np.empty(lengths.sum(), _ENTRY)
+            entries["token"] = first.flatten().to_numpy()
+            entries["kind"] = np.repeat(batch["kind"].to_numpy(), lengths)
+            entries["size"] = np.repeat(sizes, lengths)
+            entries["rest"] = entries["size"] - (np.arange(len(entries)) - np.repeat(np.cumsum(lengths) - lengths, lengths))
+            held.append(entries)
+            count += len(entries)
+            if count > RANGE_TOKENS:
+                yield packed(held)
+                held, count = [], 0
+        if count:
+            yield packed(held)
+
+    def rows(entries: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(entries[n].astype(np.int64)) for n in _ENTRY.names], names=list(_ENTRY.names))
+
+    def meet(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in group:
+            for part, blob in zip(batch["part"].to_pylist(), batch["blob"], strict=True):
+                entries = _from_blob(blob)
+                if part < 0:
+                    yield rows(entries)
+                else:
+                    held.append(entries)
+        if held:
+            entries, shared = _of_several_sets(np.concatenate(held))
+            yield rows(entries[shared])
+
+    met = sets.select("kind", "n_shingles", "first").mapInArrow(pack, "part int, blob binary").groupBy("part")
+    return met.applyInArrow(meet, "token bigint, kind bigint, size bigint, rest bigint").distinct()
+
+
 def _sets_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """(kind, tokens) of the documents in ``wanted`` (kind, doc_id), computed where their texts are read.
 
@@ -232,22 +323,12 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
 
     rows = stored(docs.mapInArrow(describe, "doc_id bigint, n_shingles bigint, kind bigint, first array<bigint>"), "shingles")
     usable = rows.where("doc_id IS NOT NULL AND n_shingles > 0")
-    marks = spark.sparkContext.broadcast(repeated_marks(usable.select("first")))
-
-    @F.pandas_udf("array<struct<token:bigint,rest:bigint>>")
-    def again(sizes: pd.Series, first: pd.Series) -> pd.Series:
-        """The first tokens that may occur elsewhere, and how many tokens of the set are left from there."""
-        out = []
-        for size, tokens in zip(sizes, first, strict=True):
-            hit = np.flatnonzero(is_marked(marks.value, tokens.view(np.uint64)))
-            out.append([{"token": int(tokens[n]), "rest": int(size - n)} for n in hit])
-        return pd.Series(out, dtype=object)
-
-    tokens = usable.select("kind", F.col("n_shingles").alias("size"), F.explode(again("n_shingles", "first")).alias("t"))
-    tokens = stored(tokens.select("kind", "size", "t.token", "t.rest").distinct(), "common-tokens")
+    tokens = stored(shared_tokens(usable), "common-tokens")
     here = F.struct("kind", "size", "rest")
-    shared = tokens.groupBy("token").agg(F.min(here).alias("leader"), F.max("kind").alias("other")).where("leader.kind < other")
-    matrix = stored(tokens.join(shared.drop("other"), "token"), "token-groups")
+    leaders_of = tokens.groupBy("token").agg(F.min(here).alias("leader"), F.max(here).alias("last"), F.count(F.lit(1)).alias("n"))
+    # two sets alone with a token need it only if it can be the first that they have in common
+    alone = _enough(F.col("leader.rest"), F.col("leader.size"), F.col("last.rest"), F.col("last.size"), percent)
+    matrix = stored(tokens.join(leaders_of.where((F.col("n") > 2) | alone).select("token", "leader"), "token"), "token-groups")
     kinds = usable.groupBy("kind").agg(F.min("doc_id").alias("doc_id"))
     sets = _sets_of(docs, stored(kinds.join(matrix.select("kind").distinct(), "kind"), "shingle-kinds"), words)
 
