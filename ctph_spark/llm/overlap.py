@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ctph_spark.llm.batches import by_text, flat_bytes, may_be_wanted, mixed, summed_table, wanted_marks
-from ctph_spark.llm.common import stored, table
+from ctph_spark.llm.common import looked_up, stored, table
 from ctph_spark.operators.graph import component_labels
 
 WORDS = 5
@@ -349,9 +349,11 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     members = placed.join(mixed_tokens.select("token"), "token")
     # documents with one leader are alike, so a query finds its candidates in few slices
     members = members.join(asked.select("kind", F.col("slice").alias("family")), "kind", "left").withColumn("family", F.coalesce("family", "kind"))
-    sizes = members.select("family", "kind", "size").distinct().groupBy("family").agg(_slices().alias("slices"))
-    members = members.join(sizes, "family").withColumn("slice", F.xxhash64("family", F.pmod(F.xxhash64("kind"), "slices")))
-    members = stored(members.select(*columns, "label", "slice"), "token-slices")
+    families = stored(members.select("family", "kind", "size").distinct(), "families")
+    # one family may hold a large share of all sets
+    sized = looked_up(families, families.groupBy("family").agg(_slices().alias("slices")), ["family"])
+    sliced = sized.select("kind", F.xxhash64("family", F.pmod(F.xxhash64("kind"), "slices")).alias("slice"))
+    members = stored(members.join(sliced, "kind").select(*columns, "label", "slice"), "token-slices")
     slices = members.groupBy("token", F.col("slice").alias("into")).agg(
         F.min("label").alias("of"), F.max("rest").alias("most_rest"), F.min("size").alias("least_size")
     )
