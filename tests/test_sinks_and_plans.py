@@ -73,3 +73,20 @@ def test_single_lookup_prunes_block_sizes(spark, odd_dir):
     q = L.lookup_one(spark, digests, "48:ABCDEFGHIJ:abc")
     text = q._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(block_size, [24,48,96])" in text or "In(block_size, [48,96,24])" in text
+
+
+def test_many_probe_postings_are_not_broadcast(spark, tmp_path):
+    """A small request table becomes dozens of postings a digest, which must not be gathered in one process."""
+    from pyspark.sql import functions as F
+
+    text = F.substring(F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 512))), 1, 60)  # digests made up for the test
+    spark.range(3000).select(F.concat(F.lit("48:"), text, F.lit(":abcdefgh")).alias("digest")).write.parquet(f"{tmp_path}/probes")
+    probes = I.digest_index(spark.read.parquet(f"{tmp_path}/probes"))
+    probes.write.parquet(f"{tmp_path}/corpus")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "400k")
+    try:
+        plan = _plan(C.candidates_postings(spark.read.parquet(f"{tmp_path}/corpus"), probes))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert not [x for x in plan.splitlines() if "BroadcastHashJoin" in x and "gram" in x]
