@@ -81,3 +81,33 @@ def test_corpus_clusters(spark, sf_small):
     got = G.component_table(index.select(F.col("digest").alias("node")), pairs.select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b")))
     assert {(r.digest, r.cluster_id) for r in got.collect()} == set(ref.components(nodes, edges).items())
     assert L.lookup_many(index, index, include_identical=False).count() == 2 * pairs.count()
+
+
+def test_near_copies_meet_few_times(spark):
+    """Near-copies share dozens of grams; they must not be paired once for each of them."""
+    import random
+
+    from ctph_spark.operators import index as I
+    from ctph_spark.operators.selfjoin import _members, self_pairs
+
+    rng, text = random.Random(5), "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567"
+    # digests made up for the test: one character edited in each
+    copies = {f"48:{text[:k]}{rng.choice('+/')}{text[k + 1:]}:x" for k in range(60)}
+    index = I.digest_index(spark.createDataFrame([(d,) for d in copies], "digest string"))
+    pairs = len(copies) * (len(copies) - 1) // 2
+    assert self_pairs(index).count() == pairs
+    groups = _members(index, None).groupBy("hub").count().collect()
+    assert sum(r["count"] * (r["count"] - 1) // 2 for r in groups) < 8 * pairs
+
+
+def test_pairs_carry_facts(spark):
+    from ctph_spark.operators import index as I
+    from ctph_spark.operators.selfjoin import both_directions, self_pairs
+
+    # the last two have no gram and are equal once runs are cut
+    digests = ["48:ABCDEFGHIJ:abc", "48:ABCDEFGxyz:def", "48:abAAAA:x", "48:abAAAAA:x"]
+    index = I.digest_index(spark.createDataFrame([(d,) for d in digests], "digest string"))
+    facts = spark.createDataFrame([(d, k) for k, d in enumerate(digests[:3])], "digest string, k int")
+    got = {(r.digest, r.other): (r.score, r.k, r.other_k) for r in both_directions(self_pairs(index, facts)).collect()}
+    a, b, c, d = digests
+    assert got == {(a, b): (71, 0, 1), (b, a): (71, 1, 0), (c, d): (100, 2, None), (d, c): (100, None, 2)}
