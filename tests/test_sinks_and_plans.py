@@ -33,6 +33,14 @@ def test_save_index_round_trip_and_refusal(spark, odd_dir):
     assert again.count() == want.count()
 
 
+def test_grams_are_not_moved_to_order_the_index(spark, odd_dir):
+    index = I.build_index(load(spark, odd_dir, "file_hashes"))
+    ordered = store.in_order(index)
+    above, _, moved = _plan(ordered).partition("Exchange rangepartitioning")
+    assert "grams" in above and moved and "grams" not in moved
+    assert ordered.schema == index.schema
+
+
 def test_failed_write_leaves_no_table(spark):
     target = os.path.join(tempfile.mkdtemp(prefix="ctph-fail-"), "t")
     bad = spark.range(10).selectExpr("assert_true(id < 5) AS x")
