@@ -10,7 +10,7 @@ import pytest
 from ctph_spark.operators import candidates as C
 from ctph_spark.operators import index as I
 from ctph_spark.operators import lookup as L
-from ctph_spark.plans import corpus, store
+from ctph_spark.plans import corpus, lookups, store
 from ctph_spark.sources import sinks
 from ctph_spark.sources.tables import SchemaMismatch, load, read_table
 
@@ -98,3 +98,13 @@ def test_many_probe_postings_are_not_broadcast(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert not [x for x in plan.splitlines() if "BroadcastHashJoin" in x and "gram" in x]
+
+
+def test_text_postings_are_not_broadcast(spark, tmp_path):
+    """A few digests become many substrings, on both sides of the join."""
+    from pyspark.sql import functions as F
+
+    spark.range(300).select(F.concat(F.lit("48:ABCDEFGHIJ"), "id", F.lit(":abc")).alias("digest")).write.parquet(f"{tmp_path}/digests")
+    digests = spark.read.parquet(f"{tmp_path}/digests")  # digests made up for the test
+    plan = _plan(C.meeting_pairs(digests, digests, lookups._text_postings))
+    assert not [x for x in plan.splitlines() if "BroadcastHashJoin" in x and "gram" in x]
