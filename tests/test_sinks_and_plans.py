@@ -108,3 +108,10 @@ def test_text_postings_are_not_broadcast(spark, tmp_path):
     digests = spark.read.parquet(f"{tmp_path}/digests")  # digests made up for the test
     plan = _plan(C.meeting_pairs(digests, digests, lookups._text_postings))
     assert not [x for x in plan.splitlines() if "BroadcastHashJoin" in x and "gram" in x]
+
+
+def test_probe_digests_are_named_from_a_stored_table(spark, odd_dir):
+    """The request table tells little about the size of its distinct digests, so the join must not go by it."""
+    probes = I.digest_index(load(spark, odd_dir, "lookup_requests"))
+    pairs = C.candidates_postings(store.corpus_digests(spark, odd_dir), probes)
+    assert not [f for f in pairs.inputFiles() if "lookup_requests" in f]
