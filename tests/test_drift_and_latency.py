@@ -60,6 +60,19 @@ def test_cluster_drift(spark, odd_dir):
     assert len(got) == len(rows) and got == want
 
 
+def test_cluster_drift_stores_no_pairs(spark, monkeypatch):
+    """Families of near-copies have far more pairs than members."""
+    text = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"  # digests made up for the test
+    old = [f"48:{text}{k}:abc" for k in range(3)]
+    held = {changes.SNAPSHOT_AT: old, changes.DRIFT_UNTIL: [*old, f"48:{text}9:abc"]}
+    stored, store_it = [], changes.materialize
+    monkeypatch.setattr(changes, "_digests_as_of", lambda s, _, at: s.createDataFrame([(d,) for d in held[at]], "digest string"))
+    monkeypatch.setattr(changes, "materialize", lambda df: stored.append(df.columns) or store_it(df))
+    rows = [tuple(r) for r in changes.cluster_drift(spark, "").collect()]
+    assert rows == [(old[0], old[0], 3, 4, 3, False, False, True)]
+    assert not [c for c in stored if "digest_a" in c]
+
+
 def test_request_latency(spark, odd_dir):
     first: dict[int, dt.datetime] = {}
     for r in load(spark, odd_dir, "answer_log").collect():
