@@ -69,11 +69,19 @@ class PostingsIndex:
 
 
 def keyed_postings(digests: DataFrame) -> DataFrame:
-    """(key, digest) postings of a digest index; one row for a digest without grams."""
+    """(key, digest) postings of a digest index; one row for a digest without grams.
+
+    Keys that a digest has twice are dropped within its row, so nothing is moved.
+    """
     bs, sig, dsig = D.parsed_parts("digest")
-    grams = I.postings(digests).select(F.xxhash64("scale", "gram").alias("key"), "digest").distinct()
-    bare = digests.where((F.size("grams") == 0) & (F.size("double_grams") == 0))
-    return grams.unionByName(bare.select(F.xxhash64(bs, D.collapse_runs(sig), D.collapse_runs(dsig)).alias("key"), "digest"))
+    scale = F.col("block_size").cast("bigint")
+    keys = F.concat(
+        F.transform("grams", lambda g: F.xxhash64(scale, g)),
+        F.transform("double_grams", lambda g: F.xxhash64(D.double_scale(scale), g)),
+    )
+    bare = F.array(F.xxhash64(bs, D.collapse_runs(sig), D.collapse_runs(dsig)))
+    has_grams = (F.size("grams") > 0) | (F.size("double_grams") > 0)
+    return digests.select(F.explode(F.when(has_grams, F.array_distinct(keys)).otherwise(bare)).alias("key"), "digest")
 
 
 def _indexed(digests: DataFrame) -> DataFrame:

@@ -90,3 +90,13 @@ def test_few_keys_open_few_buckets_and_many_leave_the_corpus_in_place(spark, odd
     large = plan(P._joined(index.postings(spark), asked.hint("merge"), "key"))
     corpus, _, probes = large.partition("\n   +- Sort") if "\n   +- Sort" in large else large.partition("\n      +- Sort")
     assert "Exchange" not in corpus and "Exchange hashpartitioning(key" in probes, large
+
+
+def test_postings_are_keyed_in_place(spark):
+    """A posting per key and digest takes many times the room of the digest, so none is moved to drop repeats."""
+    made_up = ["48:ABCDEFGHIJ:abcdefgh", "96:ABCDEFGHIJ:abc", "48:ABC:abc", "3::"]
+    keyed = P.keyed_postings(_index(spark, made_up))
+    assert "Exchange" not in keyed._jdf.queryExecution().executedPlan().toString()
+    found = [r.digest for r in keyed.distinct().collect()]
+    assert keyed.count() == len(found)
+    assert [found.count(d) for d in made_up] == [6, 4, 1, 1]
