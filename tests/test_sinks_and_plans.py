@@ -115,3 +115,14 @@ def test_probe_digests_are_named_from_a_stored_table(spark, odd_dir):
     probes = I.digest_index(load(spark, odd_dir, "lookup_requests"))
     pairs = C.candidates_postings(store.corpus_digests(spark, odd_dir), probes)
     assert not [f for f in pairs.inputFiles() if "lookup_requests" in f]
+
+
+def test_well_packed_postings_are_counted_before_they_are_gathered(spark, tmp_path, monkeypatch):
+    """Files of postings are far smaller than the postings in memory, so their size must not decide."""
+    monkeypatch.setattr(C, "MANY_POSTINGS", 1000)
+    spark.range(300).selectExpr("concat('48:ABCDEFGHIJ', id, ':abc') AS digest").write.parquet(f"{tmp_path}/digests")
+    digests = I.digest_index(spark.read.parquet(f"{tmp_path}/digests"))  # digests made up for the test
+    plan = _plan(C.candidates_postings(digests, digests))
+    assert not [x for x in plan.splitlines() if "BroadcastHashJoin" in x and "gram" in x]
+    few = _plan(C.candidates_postings(digests, digests.limit(1)))
+    assert [x for x in few.splitlines() if "BroadcastHashJoin" in x and "gram" in x]
