@@ -66,6 +66,11 @@ def test_index_building_stays_in_the_jvm(spark, odd_dir):
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
+def test_windows_do_not_read_each_character_again(spark, odd_dir):
+    plan = _plan(I.build_index(load(spark, odd_dir, "file_hashes")))
+    assert "zip_with" in plan and "element_at" not in plan
+
+
 def test_lookup_plan(spark, odd_dir):
     corpus_index = I.digest_index(load(spark, odd_dir, "file_hashes"))
     probes = I.digest_index(load(spark, odd_dir, "lookup_requests"))
