@@ -8,7 +8,7 @@ import pytest
 
 from ctph_spark.operators import changes as X
 from ctph_spark.operators import index as I
-from ctph_spark.operators.selfjoin import salted_self_pairs, self_pairs
+from ctph_spark.operators.selfjoin import _divided, salted_self_pairs, self_pairs
 from ctph_spark.plans import changes, corpus, lookups, store
 from ctph_spark.sources.tables import load
 from ctph_spark.streaming import jobs as S
@@ -73,3 +73,11 @@ def test_changed_table_behind_an_address_is_noticed(spark, odd_dir, tmp_path):
 def test_salted_pairs_equal_plain_pairs(spark, odd_dir, hot_from, shares):
     index = store.corpus_digests(spark, odd_dir)
     assert _rows(salted_self_pairs(index, hot_from, shares)) == _rows(self_pairs(index))
+
+
+def test_hot_grams_copy_digests_along_one_line_only(spark):
+    members = spark.range(40).selectExpr("id", "named_struct('cold', id >= 30, 'least', 0L) AS hub")
+    left, right = _divided(members, 16)
+    assert left.count() == right.count() == 30 * 4 + 10
+    met = left.withColumnRenamed("id", "a").join(right.withColumnRenamed("id", "b"), ["hub", "row", "column"])
+    assert met.count() == met.select("a", "b").distinct().count() == 30 * 30 + 10 * 10
